@@ -180,3 +180,57 @@ def undocumented_pii_columns(health: DataFrame, policy: DataFrame) -> DataFrame:
     return h.select(
         "table_catalog", "table_schema", "table_name", "column_name", "data_type", "pii_class", "documentation_status"
     )
+
+
+def _holder_classes(columns: DataFrame, policy: DataFrame) -> DataFrame:
+    """Distinct (table key, class) with identifier evidence of any policy class."""
+    return _evidence_rows(columns, policy, None, SOURCE_NAME_PREFIX).select("table_key", "pii_class").distinct()
+
+
+def _key_documented(tables: DataFrame) -> DataFrame:
+    """Per table key: whether any of its rows carries a non-null comment."""
+    return tables.select(
+        table_key("table_catalog", "table_schema", "table_name").alias("table_key"), "comment"
+    ).groupBy("table_key").agg(F.bool_or(F.col("comment").isNotNull()).alias("documented"))
+
+
+def pii_by_schema(tables: DataFrame, columns: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per (catalog, schema) as spelled: table keys, identifier holders, undocumented holders, classes.
+
+    Holder classes are joined to the schema's distinct keys, so a key belongs
+    to every schema spelling that lists it; the counts are distinct counts.
+    """
+    keys = tables.select(
+        "table_catalog", "table_schema", table_key("table_catalog", "table_schema", "table_name").alias("table_key")
+    ).distinct()
+    k = keys.join(_key_documented(tables), "table_key", "left").join(_holder_classes(columns, policy), "table_key", "left")
+    holder = F.col("pii_class").isNotNull()
+    return k.groupBy("table_catalog", "table_schema").agg(
+        F.count_distinct("table_key").alias("tables"),
+        F.count_distinct(F.when(holder, F.col("table_key"))).alias("holders"),
+        F.count_distinct(F.when(holder & ~F.col("documented"), F.col("table_key"))).alias("undocumented_holders"),
+        F.count_distinct("pii_class").alias("classes"),
+    )
+
+
+def pii_owner_exposure(tables: DataFrame, columns: DataFrame, policy: DataFrame) -> DataFrame:
+    """Per owner with a live identifier holder: holders, classes, undocumented and export-named holders."""
+    owners = tables.select(
+        table_key("table_catalog", "table_schema", "table_name").alias("table_key"), "table_owner"
+    ).distinct()
+    holders = _holder_classes(columns, policy)
+    hk = holders.select("table_key").distinct()
+    exported = P.export_fragment_match(hk, policy, "table_key").select("table_key").distinct().withColumn(
+        "exported", F.lit(True)
+    )
+    j = (
+        owners.join(holders, "table_key", "inner")
+        .join(_key_documented(tables), "table_key", "left")
+        .join(exported, "table_key", "left")
+    )
+    return j.groupBy("table_owner").agg(
+        F.count_distinct("table_key").alias("holder_tables"),
+        F.count_distinct("pii_class").alias("classes"),
+        F.count_distinct(F.when(~F.col("documented"), F.col("table_key"))).alias("undocumented"),
+        F.count_distinct(F.when(F.col("exported").isNotNull(), F.col("table_key"))).alias("exported"),
+    )

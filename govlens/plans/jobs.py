@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlens.operators import discovery, health, integrity, lineage, targets
+from govlens.operators import catalog, discovery, graph, health, integrity, lineage, sketches, targets
 from govlens.plans import audit
+from govlens.sources import snapshots
 from govlens.sources.schemas import read_table
 
 
@@ -261,3 +262,79 @@ def leading_zero_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 def leading_zero_loss_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return integrity.leading_zero_loss_rows(i.identifier_rows, i.identifier_copies)
+
+
+# ------------------------------------------------------------ catalog shape
+
+
+def normalized_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.normalized_column_types(Inputs(spark, base_dir).catalog_columns)
+
+
+def column_type_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.column_type_census(Inputs(spark, base_dir).catalog_columns)
+
+
+def orphan_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return catalog.orphan_metadata(i.catalog_tables, i.catalog_columns)
+
+
+def metadata_quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return catalog.metadata_quality_issues(i.catalog_tables, i.catalog_columns)
+
+
+def pii_by_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return discovery.pii_by_schema(i.catalog_tables, i.catalog_columns, i.policy_terms)
+
+
+def pii_owner_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return discovery.pii_owner_exposure(i.catalog_tables, i.catalog_columns, i.policy_terms)
+
+
+def load_catalog_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.load_catalog_snapshot(Inputs(spark, base_dir).catalog_tables)
+
+
+def load_column_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return snapshots.load_column_snapshot(i.catalog_columns, i.catalog_tables)
+
+
+# ------------------------------------------------------------ lineage graph
+
+
+def downstream_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return graph.downstream_impact(graph.target_roots(i.audit_targets), i.table_lineage, i.catalog_tables, max_hops=3)
+
+
+def export_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    impact = graph.downstream_impact(graph.target_roots(i.audit_targets), i.table_lineage, i.catalog_tables, 3)
+    return graph.export_exposure(impact, discovery.holder_keys(i.catalog_columns, i.policy_terms), i.policy_terms)
+
+
+def export_exposure_by_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.export_exposure_by_catalog(export_exposure(spark, base_dir))
+
+
+def upstream_pii_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    holders = discovery.holder_keys(i.catalog_columns, i.policy_terms)
+    return graph.upstream_pii_provenance(i.table_lineage, i.catalog_tables, holders)
+
+
+def lineage_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.lineage_cycles(Inputs(spark, base_dir).table_lineage)
+
+
+def approx_consumer_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_consumer_fanout(Inputs(spark, base_dir).table_lineage)
+
+
+def approx_top_read_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_top_read_tables(Inputs(spark, base_dir).table_lineage, k=20)
