@@ -9,12 +9,15 @@ needs with the declared schemas, and returns the result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from govlens.operators import catalog, discovery, graph, health, integrity, lineage, sketches, targets
-from govlens.plans import audit
-from govlens.sources import snapshots
+from govlens.plans import audit, incremental
+from govlens.sources import snapshots, storage
 from govlens.sources.schemas import read_table
+from govlens.streaming import lineage_stream
 
 
 class Inputs:
@@ -338,3 +341,52 @@ def approx_consumer_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_read_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_top_read_tables(Inputs(spark, base_dir).table_lineage, k=20)
+
+
+# ------------------------------------------------------ loading and merging
+
+
+def ingest_lineage_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the delivered log into the event table (and its quarantine), then read the table back."""
+    out = storage.fresh_dir(spark, "lineage_events")
+    incremental.write_ingested(Inputs(spark, base_dir).table_lineage, out)
+    return incremental.read_ingested(spark, out)
+
+
+def merge_lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the persisted edge table by merging the log one batch of days at a time."""
+    path = storage.fresh_dir(spark, "lineage_edges")
+    return incremental.merge_lineage_edges(spark, Inputs(spark, base_dir).table_lineage, path, days_per_batch=31)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _log_files(base_dir: str) -> str:
+    """The delivered log file as a stream source pattern (a file stream reads a folder or a glob)."""
+    return os.path.join(base_dir, "table_lineage[.]parquet")
+
+
+def stream_lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = storage.fresh_dir(spark, "stream_lineage_edges")
+    return lineage_stream.stream_lineage_edges(spark, _log_files(base_dir), state)
+
+
+def stream_stale_lineage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = storage.fresh_dir(spark, "stream_stale_lineage_alerts")
+    tables = Inputs(spark, base_dir).catalog_tables
+    return lineage_stream.stream_stale_lineage_alerts(spark, _log_files(base_dir), tables, state)
+
+
+def stream_pii_export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    state = storage.fresh_dir(spark, "stream_pii_export_alerts")
+    holders = discovery.holder_keys(i.catalog_columns, i.policy_terms)
+    return lineage_stream.stream_pii_export_alerts(
+        spark, _log_files(base_dir), holders, i.policy_terms, state
+    )
+
+
+def stream_lineage_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = storage.fresh_dir(spark, "stream_lineage_daily_counts")
+    return lineage_stream.stream_lineage_daily_counts(spark, _log_files(base_dir), state)

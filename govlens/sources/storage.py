@@ -24,14 +24,17 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared state folder, set up for reliable checkpoints."""
+    """The shared state folder, set up for reliable checkpoints.
+
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context); only a local session without either gets a private folder.
+    """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running iterative jobs")
         root = tempfile.mkdtemp(prefix="govlens-state-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
