@@ -390,3 +390,14 @@ def stream_pii_export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_lineage_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     state = storage.fresh_dir(spark, "stream_lineage_daily_counts")
     return lineage_stream.stream_lineage_daily_counts(spark, _log_files(base_dir), state)
+
+
+# --------------------------------------------------------------- learning
+
+
+def pii_column_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns the policy matches or a model trained on the policy's labels flags as identifiers."""
+    from govlens.operators import classifier
+
+    i = Inputs(spark, base_dir)
+    return classifier.pii_column_classifier(i.catalog_columns, i.policy_terms)
