@@ -46,6 +46,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and drop its lineage."""
+    """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
+
+    The input is held in memory while the checkpoint is written, because
+    writing a reliable checkpoint runs a second job over the data; without
+    it the whole plan would be computed twice.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
