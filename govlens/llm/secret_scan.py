@@ -11,7 +11,6 @@ every text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,20 +23,19 @@ from govlens.llm.tables import written
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its pattern, the shortest match, and optionally the shortest value in group ``value_group``."""
+    """A kind of secret: its pattern, and optionally the shortest value in group ``value_group``."""
 
     kind: str
     pattern: str
-    min_length: int = 0
     value_group: int = 0
     min_value: int = 0
 
 
-# Matches of the first three kinds; a match that is too short is dropped, not tried again.
+# A value that is too short drops the whole match, which is not tried again.
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", value_group=2, min_value=8),
-    Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
-    Rule("hex", r"[0-9a-f]+", min_length=32),
+    Rule("access", r"AKIA[A-Z0-9]{12,}"),
+    Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Published formats of tokens and keys that carry a fixed prefix.
 PREFIX_RULES = (
@@ -95,7 +93,7 @@ def _rule_spans(text: Column, rule: Rule) -> Column:
         values = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.value_group))
         spans = F.zip_with(spans, values, lambda s, v: F.when(F.length(v) >= rule.min_value, s))
         return F.filter(spans, lambda s: s.isNotNull())
-    return F.filter(spans, lambda s: s["stop"] - s["start"] >= rule.min_length)
+    return spans
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PREFIX_RULES) -> DataFrame:
@@ -108,7 +106,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PR
     queries = {r: trigram_query(r.pattern) for r in rules}
     indexed = {r: q for r, q in queries.items() if q}
     # Rules without a mandatory trigram read each text where it lies; a cheap test comes before the places.
-    scans = [F.when(F.col("text").rlike(_long_enough(r)), _rule_spans(F.col("text"), r)).otherwise(no_spans()) for r in rules if r not in indexed]
+    scans = [F.when(F.col("text").rlike(r.pattern), _rule_spans(F.col("text"), r)).otherwise(no_spans()) for r in rules if r not in indexed]
     scanned = texts.select("doc_id", F.concat(*scans, no_spans()).alias("spans"))
     if not indexed:
         return scanned
@@ -130,11 +128,6 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PR
     return scanned.join(found, "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("more", no_spans())).alias("spans"))
 
 
-def _long_enough(rule: Rule) -> str:
-    """A pattern that some match of at least the shortest length satisfies."""
-    return re.sub(r"\+$", f"{{{rule.min_length},}}", rule.pattern) if rule.min_length else rule.pattern
-
-
 def secret_report(documents: DataFrame) -> DataFrame:
     """Counts and places of secrets per document: n_assign, n_access, n_hex, base_sha256 over the places of these three kinds, and spans with all kinds."""
     base, kinds = [r.kind for r in BASE_RULES], [r.kind for r in BASE_RULES + PREFIX_RULES]
