@@ -70,6 +70,15 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), match_spans(text, r"(?<![^\x20\x09-\x0D])(?=[^0-9@\x20\x09-\x0D]*+[0-9@])[^\x20\x09-\x0D]++", LEARNED)).otherwise(no_spans())
 
 
+def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, uses): how often the two words of each pattern stand together in ``texts``."""
+    pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
+    return (
+        texts.select(F.split(F.lower("text"), SPACE).alias("words")).select(F.explode_outer(pairs).alias("pattern"))
+        .join(patterns.select("pattern"), "pattern").groupBy("pattern").agg(F.count("*").alias("uses"))
+    )
+
+
 def _score_patterns(edges: DataFrame, uses: DataFrame, rounds: int) -> DataFrame:
     """(pattern, score) after ``rounds`` of scoring patterns by instances and instances by patterns.
 
@@ -102,15 +111,14 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     edges = written(
         seeds.unionByName(unknown).where("pattern is not null").groupBy("pattern", "instance").agg(F.count("*").alias("times"), F.max("seed").alias("seed")), "pattern-graph"
     )
-    # Only patterns with enough different seeds can score; count all their places in the corpus.
-    backed = written(edges.where("seed").groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= min_support).select("pattern"), "backed-patterns")
-    words = F.split(F.lower("text"), SPACE)
-    pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
-    uses = (
-        texts.select(words.alias("words")).select(F.explode_outer(pairs).alias("pattern")).join(backed, "pattern")
-        .groupBy("pattern").agg(F.count("*").alias("uses"))
-    )
-    good = _score_patterns(edges, written(uses, "pattern-uses"), rounds).where(F.col("score") >= min_score)
+    backed = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds"), F.sum("times").alias("most")).where(F.col("seeds") >= min_support)
+    # The texts with identifiers already show most common phrases for what they
+    # are: even if all its instances scored 1, such a pattern would stay too low.
+    backed = written(backed.select("pattern", "most"), "backed-patterns")
+    part = _count_uses(texts.where(F.col("text").rlike("[0-9@]")), backed)
+    open_patterns = written(part.join(backed, "pattern").where(F.col("most") >= F.col("uses") * min_score).select("pattern"), "open-patterns")
+    uses = written(_count_uses(texts, open_patterns), "pattern-uses")
+    good = _score_patterns(edges, uses, rounds).where(F.col("score") >= min_score)
     learned = (
         others.join(written(good, "good-patterns").select("pattern"), "pattern")
         .groupBy("doc_id").agg(F.collect_list("s").alias("learned"))
