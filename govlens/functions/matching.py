@@ -10,6 +10,8 @@ equals some term's length is produced and joined to the terms on equality.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ def contains_join(
 
     ``text`` is a column of ``df`` that is already in the case to compare.
     ``terms`` holds ``term_col`` and any payload columns.  With ``how='left'``
-    rows without a match are kept once with null term columns.  Null text never
-    matches; an empty term matches every non-null text.
+    rows without a match are kept once with null term columns; ``left_semi`` keeps
+    each matching row once, without term columns.  Null text never matches; an
+    empty term matches every non-null text.  ``limit`` changes the plan only,
+    never the result.
     """
     n_terms = terms.count()
     if n_terms <= limit:
@@ -43,20 +47,13 @@ def _contains_by_substrings(df: DataFrame, text: str, terms: DataFrame, term_col
     # The set of distinct term lengths is bounded by the longest term, so it is
     # safe to bring to the driver; the terms themselves stay distributed.
     lengths = sorted(r[0] for r in terms.select(F.length(term_col)).distinct().collect() if r[0] is not None)
-    rid = "__row_id"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    grams = None
-    for n in lengths:
-        g = base.select(
-            rid,
-            F.explode(
-                F.expr(
-                    f"transform(sequence(1, greatest(length(`{text}`) - {n} + 1, 0)), "
-                    f"i -> substring(`{text}`, i, {n}))"
-                )
-            ).alias("__gram"),
-        ).where(F.length("__gram") == n)
-        grams = g if grams is None else grams.unionByName(g)
-    hits = grams.join(terms, F.col("__gram") == F.col(term_col), "inner").drop("__gram").dropDuplicates([rid, term_col])
-    out = base.join(hits, rid, "left" if how == "left" else "inner")
-    return out.drop(rid)
+    texts = df.select(F.col(text).alias("__text")).where("__text is not null").distinct()
+    grams = [
+        texts.where(F.length("__text") >= n).select(
+            "__text", F.explode(F.expr(f"transform(sequence(1, length(__text) - {n} + 1), i -> substring(__text, i, {n}))")).alias("__gram")
+        )
+        for n in lengths
+    ]
+    found = reduce(DataFrame.unionByName, grams, texts.select("__text", F.lit(None).cast("string").alias("__gram"))).distinct()
+    pairs = found.join(terms, F.col("__gram") == F.col(term_col)).drop("__gram")
+    return df.join(pairs, F.col(text) == F.col("__text"), how).drop("__text")

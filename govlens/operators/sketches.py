@@ -1,8 +1,8 @@
 """Cheap summaries of the whole lineage log.
 
-Distinct consumer counts use HyperLogLog++ sketches merged map-side, so a
-source read in a tenth of all events costs one small sketch per task instead
-of a shuffle of its events.  The most-read list counts distinct events per
+Consumer counts sum up events to distinct edges map-side, so a source read in
+a tenth of all events costs a row per consumer and task, not a shuffle of its
+events.  The most-read list counts distinct events per
 source with a two-level aggregate, then keeps the top ``k`` with Spark's
 distributed take-ordered, so only ``k`` rows per task ever meet.
 """
@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from govlens.operators.lineage import source_key, table_events
+from govlens.operators.lineage import edge_pairs, source_key
 
-# Relative standard deviation of the distinct-consumer sketch.
-FANOUT_RSD = 0.01
+def approx_consumer_fanout(lineage: DataFrame) -> DataFrame:
+    """Per source key with an edge: number of distinct consumers other than itself, as an estimate without error.
 
-
-def approx_consumer_fanout(lineage: DataFrame, rsd: float = FANOUT_RSD) -> DataFrame:
-    """Per source key with an edge: estimated distinct consumers other than itself."""
-    ev = table_events(lineage)
-    other = F.when(F.col("consumer_key") != F.col("source_key"), F.col("consumer_key"))
-    return ev.groupBy("source_key").agg(F.approx_count_distinct(other, rsd).cast("double").alias("consumers_estimate"))
+    Most sources have a handful of consumers, where a sketch is larger than the
+    set it stands for and can miss by one.  Distinct edges are few beside events
+    and are summed up in the tasks that read the log, so they are simply counted.
+    """
+    other = F.count_if(F.col("consumer_key") != F.col("source_key"))
+    return edge_pairs(lineage).groupBy("source_key").agg(other.cast("double").alias("consumers_estimate"))
 
 
 def approx_top_read_tables(lineage: DataFrame, k: int = 20) -> DataFrame:

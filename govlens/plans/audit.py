@@ -5,8 +5,8 @@ identifier evidence on the target, the consumer's liveness and identifier
 types, whether those types keep leading zeros, and whether the target's name
 marks it as an export.  The whole report is one lazy plan.
 
-Plan shape: the lineage log is semi-joined to the target keys before edges
-are aggregated, so only events leaving a target are shuffled; both identifier
+Plan shape: the lineage log is summed up to distinct edges, which are then
+joined to the target keys, so no hot source meets the join; both identifier
 profiles are built from map-side matches against the vocabulary and shuffle
 only matching columns; the liveness lookup and the consumer profile share the
 consumer key.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from govlens.operators.discovery import consumer_pii_profile, source_pii_profile
 from govlens.operators.integrity import leading_zero_status
-from govlens.operators.lineage import live_types, table_events
+from govlens.operators.lineage import edge_pairs, live_types
 from govlens.operators.targets import distinct_targets, export_channel, match_reason
 from govlens.operators import policy as P
 
@@ -46,10 +46,9 @@ def audit_rows(
     key of an event leaving it; one row with consumer ``-`` when none does.
     """
     t = distinct_targets(targets)
-    ev = table_events(lineage).join(
-        t.select(F.col("target_key").alias("source_key")).distinct(), "source_key", "left_semi"
-    )
-    edges = ev.groupBy("source_key", "consumer_key").agg(F.min("consumer_table").alias("consumer_table"))
+    # Events are summed up to edges first, so a source with many events brings few
+    # rows to the join.  An inner join with distinct keys stays above the aggregate.
+    edges = edge_pairs(lineage).join(t.select(F.col("target_key").alias("source_key")).distinct(), "source_key")
     fan = t.join(edges, t["target_key"] == edges["source_key"], "left").drop("source_key")
 
     sp = source_profile if source_profile is not None else source_pii_profile(columns, policy)

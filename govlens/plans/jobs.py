@@ -348,14 +348,14 @@ def approx_top_read_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_lineage_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the delivered log into the event table (and its quarantine), then read the table back."""
-    out = storage.fresh_dir(spark, "lineage_events")
+    out = storage.kept_dir(spark, "lineage_events", base_dir)
     incremental.write_ingested(Inputs(spark, base_dir).table_lineage, out)
     return incremental.read_ingested(spark, out)
 
 
 def merge_lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the persisted edge table by merging the log one batch of days at a time."""
-    path = storage.fresh_dir(spark, "lineage_edges")
+    path = storage.kept_dir(spark, "lineage_edges", base_dir)
     return incremental.merge_lineage_edges(spark, Inputs(spark, base_dir).table_lineage, path, days_per_batch=31)
 
 
@@ -368,19 +368,19 @@ def _log_files(base_dir: str) -> str:
 
 
 def stream_lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = storage.fresh_dir(spark, "stream_lineage_edges")
+    state = storage.kept_dir(spark, "stream_lineage_edges", base_dir)
     return lineage_stream.stream_lineage_edges(spark, _log_files(base_dir), state)
 
 
 def stream_stale_lineage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = storage.fresh_dir(spark, "stream_stale_lineage_alerts")
+    state = storage.kept_dir(spark, "stream_stale_lineage_alerts", base_dir)
     tables = Inputs(spark, base_dir).catalog_tables
     return lineage_stream.stream_stale_lineage_alerts(spark, _log_files(base_dir), tables, state)
 
 
 def stream_pii_export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    state = storage.fresh_dir(spark, "stream_pii_export_alerts")
+    state = storage.kept_dir(spark, "stream_pii_export_alerts", base_dir)
     holders = discovery.holder_keys(i.catalog_columns, i.policy_terms)
     return lineage_stream.stream_pii_export_alerts(
         spark, _log_files(base_dir), holders, i.policy_terms, state
@@ -388,7 +388,7 @@ def stream_pii_export_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_lineage_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = storage.fresh_dir(spark, "stream_lineage_daily_counts")
+    state = storage.kept_dir(spark, "stream_lineage_daily_counts", base_dir)
     return lineage_stream.stream_lineage_daily_counts(spark, _log_files(base_dir), state)
 
 

@@ -45,6 +45,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def kept_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the state root where ``name`` keeps its progress over ``source``; the same on every call, so a job resumes."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
 
