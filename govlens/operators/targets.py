@@ -37,7 +37,7 @@ def load_audit_targets(targets: DataFrame, tables: DataFrame) -> DataFrame:
         "target_table", "target_order", "target_key", "first_order",
         (F.col("target_order") > F.col("first_order")).alias("is_repeat"),
         F.size(F.split(F.col("target_table"), r"\.", -1)).cast("int").alias("name_parts"),
-        (F.col("target_table") != F.trim(F.col("target_table"))).alias("has_outer_space"),
+        F.col("target_table").rlike(r"(?U)^\s|\s$").alias("has_outer_space"),
         F.coalesce(F.col("is_known"), F.lit(False)).alias("is_known"),
     )
 

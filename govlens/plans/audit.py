@@ -92,20 +92,16 @@ def audit_rows(
     )
 
 
-def pii_consumer_audit(
-    targets: DataFrame, tables: DataFrame, columns: DataFrame, lineage: DataFrame, policy: DataFrame
-) -> DataFrame:
-    """The audit report ordered by target position, then consumer."""
-    rows = audit_rows(targets, tables, columns, lineage, policy)
-    return rows.orderBy("target_order", "consumer_table").select(*AUDIT_COLUMNS)
+def order_audit(rows: DataFrame) -> DataFrame:
+    """The audit report: rows by target position, then target and consumer."""
+    return rows.orderBy("target_order", "target_table", "consumer_table").select(*AUDIT_COLUMNS)
 
 
-def pii_estate_consumer_audit(tables: DataFrame, columns: DataFrame, lineage: DataFrame, policy: DataFrame) -> DataFrame:
-    """The audit over every identifier-holding table key, ordered by key, then consumer."""
+def estate_audit_rows(tables: DataFrame, columns: DataFrame, lineage: DataFrame, policy: DataFrame) -> DataFrame:
+    """Audit rows of every identifier-holding table key instead of a target list."""
     sp = source_pii_profile(columns, policy)
     targets = sp.select(F.col("table_key").alias("target_table"), F.lit(0).cast("bigint").alias("target_order"))
-    rows = audit_rows(targets, tables, columns, lineage, policy, source_profile=sp)
-    return rows.orderBy("target_table", "consumer_table").select(*AUDIT_COLUMNS)
+    return audit_rows(targets, tables, columns, lineage, policy, source_profile=sp)
 
 
 def audit_status_summary(audit: DataFrame) -> DataFrame:

@@ -33,9 +33,17 @@ class Inputs:
 # ------------------------------------------------------------ documentation
 
 
+def published(report: DataFrame, name: str) -> DataFrame:
+    """``report`` written as a table in a new folder of its own under the state root, and read back from there."""
+    path = storage.fresh_dir(report.sparkSession, name)
+    snapshots.write_table(report, path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def documentation_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The health report, written and then ordered for reading."""
     i = Inputs(spark, base_dir)
-    return health.order_health(health.documentation_health(i.catalog_tables, i.catalog_columns, i.policy_terms))
+    return health.order_health(published(health.documentation_health(i.catalog_tables, i.catalog_columns, i.policy_terms), "documentation_health"))
 
 
 def documentation_health_strict(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,7 +131,7 @@ def pii_estate_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_audit_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    return targets.load_audit_targets(i.audit_targets, i.catalog_tables)
+    return published(targets.load_audit_targets(i.audit_targets, i.catalog_tables), "audit_targets")
 
 
 def catalog_scope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,12 +228,14 @@ def pii_consumer_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pii_consumer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    return audit.pii_consumer_audit(i.audit_targets, i.catalog_tables, i.catalog_columns, i.table_lineage, i.policy_terms)
+    rows = audit.audit_rows(i.audit_targets, i.catalog_tables, i.catalog_columns, i.table_lineage, i.policy_terms)
+    return audit.order_audit(published(rows, "pii_consumer_audit"))
 
 
 def pii_estate_consumer_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    return audit.pii_estate_consumer_audit(i.catalog_tables, i.catalog_columns, i.table_lineage, i.policy_terms)
+    rows = audit.estate_audit_rows(i.catalog_tables, i.catalog_columns, i.table_lineage, i.policy_terms)
+    return audit.order_audit(published(rows, "pii_estate_consumer_audit"))
 
 
 def audit_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +259,10 @@ def lossy_pii_consumers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identifier_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return integrity.identifier_value_profile(Inputs(spark, base_dir).identifier_rows)
+    """The profile; rows of class ``other`` are set aside in a table for review."""
+    rows = Inputs(spark, base_dir).identifier_rows
+    published(integrity.identifiers_for_review(rows), "identifiers_for_review")
+    return integrity.identifier_value_profile(rows)
 
 
 def identifier_copy_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,6 +298,8 @@ def orphan_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metadata_quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
+    for name, rows in (("catalog_tables", i.catalog_tables), ("catalog_columns", i.catalog_columns)):
+        published(catalog.split_null_name_parts(rows)[1], f"{name}_quarantine")
     return catalog.metadata_quality_issues(i.catalog_tables, i.catalog_columns)
 
 
@@ -299,12 +314,12 @@ def pii_owner_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_catalog_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return snapshots.load_catalog_snapshot(Inputs(spark, base_dir).catalog_tables)
+    return published(snapshots.load_catalog_snapshot(Inputs(spark, base_dir).catalog_tables), "catalog_snapshot")
 
 
 def load_column_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    return snapshots.load_column_snapshot(i.catalog_columns, i.catalog_tables)
+    return published(snapshots.load_column_snapshot(i.catalog_columns, i.catalog_tables), "column_snapshot")
 
 
 # ------------------------------------------------------------ lineage graph

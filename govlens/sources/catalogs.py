@@ -10,6 +10,7 @@ pass through the driver; the rows stay distributed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+log = logging.getLogger(__name__)
+
+
 class NoCatalogOpened(RuntimeError):
     """Every catalog of a union failed to open."""
 
@@ -43,6 +47,7 @@ def union_catalogs(
             df = read()
             df.schema  # resolves the read, so a missing source fails here rather than at run time
         except AnalysisException:
+            log.warning("catalog %s could not be opened and is left out", key)
             skipped.append(key)
             continue
         opened.append(df.withColumn(source_col, F.lit(key)))

@@ -76,11 +76,11 @@ def arrow_type_name(t) -> str:
 
 
 def table_name_of(path: str) -> str:
-    """The table a file belongs to: its folder for part files, else the file itself, without extension."""
+    """The table a file belongs to, without extension: the folder above part files and partition folders, else the file itself."""
     parent, base = os.path.split(path.rstrip("/"))
-    if base.startswith("part-"):
-        base = os.path.basename(parent)
-    return base.split(".")[0]
+    while base.startswith("part-") or "=" in base or "=" in os.path.basename(parent):
+        parent, base = os.path.split(parent)
+    return os.path.splitext(base)[0]
 
 
 def footer_columns(path: str) -> list[tuple[str, int, str, str | None]]:
