@@ -70,12 +70,11 @@ def find_copies(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     index = build_index(texts, capacity)
-    shared = index.groupBy("bucket", "key").agg(F.count("*").alias("entries")).where("entries > 1")
-    # Chains: the different texts under each key that has more than one document.
-    suspects = texts.withColumn("key", F.xxhash64("text")).join(shared.select("key"), "key", "left_semi")
+    # Chains: the different texts under each key.  Spark sums up copies in the task
+    # that reads them, so a text that many documents share crosses the network once per task.
     chains = (
-        suspects.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        texts.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .where("group_size > 1").select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
     found = index.join(written(chains, "hash-chains"), ["key", "text_sha256"], "left")
     keep = F.coalesce("keep_id", "doc_id")
