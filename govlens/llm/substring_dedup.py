@@ -103,8 +103,9 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH, seed_words: in
 
     ``documents`` has doc_id and text.  Stretches may overlap; together they
     cover exactly the windows of ``length`` words that start in an earlier document too.
+    Rows without a doc_id have no place in that order and are left out.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     runs = written(
         texts.mapInArrow(_find_runs(length, seed_words), "doc_id long, start int, windows int, seed long, span long"), "passage-runs"
     )
