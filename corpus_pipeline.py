@@ -39,7 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes words from, with size, source_size, target and taken; these replace columns of the same name."""
+    """Documents that the mix takes words from, with size, source_size, target and taken; these replace columns of the same name.
+
+    Documents without a doc_id cannot be told apart and are not mixed in.
+    """
     mixed = source_mix.mix_sources(docs).where("taken > 0")
     return docs.drop("size", "source_size", "target", "taken").join(mixed, "doc_id")
 
