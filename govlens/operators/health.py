@@ -208,3 +208,27 @@ def recently_changed_undocumented(tables: DataFrame, policy: DataFrame, days: in
         "table_catalog", "table_schema", "table_name", "table_owner", "last_altered",
         F.floor(secs / F.lit(86_400_000_000)).cast("int").alias("days_ago"),
     )
+
+
+def documentation_trend(snapshots: DataFrame, policy: DataFrame) -> DataFrame:
+    """Documentation score and debt of each catalog at every snapshot date, with the change since its previous one.
+
+    Scores are in basis points: a documented column counts fully, one with only
+    its own or only its table's comment counts half.  Columns are counted inside
+    their table's row, so only catalog totals are shuffled after repeated rows are gone.
+    """
+    tables = exclude_schemas(snapshots.distinct(), policy)
+    listed = F.filter(F.coalesce("columns", F.expr("array()").cast(snapshots.schema["columns"].dataType)), lambda c: c.isNotNull())
+    n, own = F.size(listed), F.size(F.filter(listed, lambda c: c["comment"].isNotNull()))
+    described = F.col("comment").isNotNull()
+    counted = tables.select(
+        "table_catalog", "snapshot_date", n.alias("columns"), F.when(described, own).otherwise(0).alias("documented"),
+        F.when(described, n - own).otherwise(own).alias("partial"), F.when(described, 0).otherwise(n - own).alias("critical"),
+    )
+    totals = counted.groupBy("table_catalog", "snapshot_date").agg(*[F.sum(c).alias(c) for c in ("columns", "documented", "partial", "critical")])
+    scored = totals.where(F.col("columns") > 0).withColumn("score_bp", F.expr("(10000 * documented + 5000 * partial) div columns"))
+    before = Window.partitionBy("table_catalog").orderBy("snapshot_date")
+    debt = F.col("partial") + F.col("critical")
+    return scored.select(
+        "*", (debt - F.lag(debt).over(before)).alias("debt_change"), (F.col("score_bp") - F.lag("score_bp").over(before)).alias("score_change_bp")
+    )

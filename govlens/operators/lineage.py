@@ -205,3 +205,19 @@ def target_consumers(targets: DataFrame, lineage: DataFrame) -> DataFrame:
     edges = ev.groupBy("source_key", "consumer_key").agg(F.min("consumer_table").alias("consumer_table"))
     j = t.join(edges, t["target_key"] == edges["source_key"], "left")
     return j.select("target_table", "target_order", "consumer_key", "consumer_table")
+
+
+def pii_flow_owners(lineage: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per job or notebook and user: identifier-holding tables read, places written to, events and the last one.
+
+    ``holders`` has the table_key of each identifier-holding table.  Nulls form
+    their own group; redelivered events count once.
+    """
+    reads = lineage.where(F.col("source_table_name").isNotNull()).select(
+        "entity_type", "entity_id", "created_by", "record_id", "event_time", source_key().alias("source_key"),
+        F.coalesce("target_path", F.when(F.col("target_table_name").isNotNull(), target_key())).alias("destination"),
+    )
+    return reads.join(holders.select(F.col("table_key").alias("source_key")), "source_key", "left_semi").groupBy("entity_type", "entity_id", "created_by").agg(
+        F.count_distinct("source_key").alias("holder_tables"), F.array_sort(F.collect_set("destination")).alias("destinations"),
+        F.count_distinct("record_id").alias("events"), F.max("event_time").alias("last_seen"),
+    )

@@ -57,6 +57,16 @@ def documentation_health_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.slice_report(h, ["gold", "silver"], ["critical", "table_pending"])
 
 
+def documentation_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return health.documentation_trend(i.catalog_snapshots, i.policy_terms)
+
+
+def pii_flow_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return lineage.pii_flow_owners(i.table_lineage, discovery.holder_keys(i.catalog_columns, i.policy_terms))
+
+
 def business_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return health.business_tables(i.catalog_tables, i.policy_terms)

@@ -53,6 +53,13 @@ IDENTIFIER_ROWS = _schema(("row_key", L), ("cpf", S), ("loaded_at", TS))
 
 IDENTIFIER_COPIES = _schema(("row_key", L), ("cpf", L), ("copied_at", TS))
 
+SNAPSHOT_COLUMN = T.StructType([T.StructField(n, T.StringType()) for n in ("column_name", "data_type", "comment")])
+CATALOG_SNAPSHOTS = T.StructType([
+    T.StructField("snapshot_date", T.DateType()),
+    *(T.StructField(n, T.StringType()) for n in ("table_catalog", "table_schema", "table_name", "table_type", "table_owner", "comment")),
+    T.StructField("columns", T.ArrayType(SNAPSHOT_COLUMN)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "catalog_tables": CATALOG_TABLES,
     "catalog_columns": CATALOG_COLUMNS,
@@ -61,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "policy_terms": POLICY_TERMS,
     "identifier_rows": IDENTIFIER_ROWS,
     "identifier_copies": IDENTIFIER_COPIES,
+    "catalog_snapshots": CATALOG_SNAPSHOTS,
 }
 
 # Columns without which an operator's answer would be wrong rather than partial.
@@ -75,6 +83,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "policy_terms": ("rule_kind", "pii_class", "term"),
     "identifier_rows": ("row_key", "cpf"),
     "identifier_copies": ("row_key", "cpf"),
+    "catalog_snapshots": ("snapshot_date", "table_catalog", "table_schema", "table_name", "comment", "columns"),
 }
 
 
