@@ -8,6 +8,7 @@ keeps with their columns unchanged.  The last one adds what the mix takes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from govlens.llm import decontamination, exact_dedup, quality, simhash, source_mix
 from govlens.llm.tables import table, written
@@ -18,13 +19,25 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(written(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id, the one with the greatest text; rows without a doc_id stay.
+
+    Only rows that share a doc_id are moved, and each task keeps one of them before they meet.
+    """
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    row = F.struct(*docs.columns)
+    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single.select("row.*"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on the labels of the folder."""
     return quality.keep_good(docs, quality.train(docs, table(spark, folder, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with identical texts, the one with the largest doc_id."""
+    """One document of each group with identical texts, the one with the largest doc_id; later stages can rely on unique ids."""
+    docs = _one_row_per_id(docs)
     return _without(docs, exact_dedup.find_copies(docs).where("not kept"))
 
 
