@@ -121,7 +121,7 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     good = _score_patterns(edges, uses, rounds).where(F.col("score") >= min_score)
     learned = (
         others.join(written(good, "good-patterns").select("pattern"), "pattern")
-        .groupBy("doc_id").agg(F.collect_list("s").alias("learned"))
+        .groupBy("doc_id").agg(F.collect_set("s").alias("learned"))
     )
     return known.join(written(learned, "learned-spans"), "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("learned", no_spans())).alias("spans"))
 

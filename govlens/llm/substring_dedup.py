@@ -50,6 +50,12 @@ def window_seeds(words: np.ndarray, length: int, seed_words: int) -> np.ndarray:
     return _lowest(run_hashes(words, at, at + seed_words), length - seed_words + 1)
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """(doc_id, version, text): version, a hash of the text, tells rows with one doc_id apart."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -58,7 +64,7 @@ def _find_runs(length: int, seed_words: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)):
+            for doc_id, version, text in zip(batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)):
                 words = word_hashes(text.as_py())
                 seeds = window_seeds(words, length, seed_words)
                 if not len(seeds):
@@ -66,10 +72,12 @@ def _find_runs(length: int, seed_words: int):
                 start = np.concatenate(([0], np.flatnonzero(seeds[1:] != seeds[:-1]) + 1))
                 stop = np.concatenate((start[1:], [len(seeds)]))
                 span = run_hashes(words, start, stop + length - 1)
-                out.append((np.full(len(start), doc_id, dtype=np.int64), start.astype(np.int32), (stop - start).astype(np.int32), seeds[start], span))
+                out.append((np.full(len(start), doc_id), np.full(len(start), version), start.astype(np.int32), (stop - start).astype(np.int32), seeds[start], span))
             if out:
-                ids, start, size, seed, span = (np.concatenate(x) for x in zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(size), _signed(seed), _signed(span)], ["doc_id", "start", "windows", "seed", "span"])
+                ids, version, start, size, seed, span = (np.concatenate(x) for x in zip(*out))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(version), pa.array(start), pa.array(size), _signed(seed), _signed(span)], ["doc_id", "version", "start", "windows", "seed", "span"]
+                )
 
     return runs
 
@@ -77,8 +85,8 @@ def _find_runs(length: int, seed_words: int):
 def _extend(length: int, seed_words: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, seed_of, hash_of, ends, places = [], [], [], [], []
-            for doc_id, text, runs in zip(*(batch.column(i) for i in range(3))):
+            ids, versions, seed_of, hash_of, ends, places = [], [], [], [], [], []
+            for doc_id, version, text, runs in zip(*(batch.column(i) for i in range(4))):
                 words = word_hashes(text.as_py())
                 seeds = window_seeds(words, length, seed_words)
                 at = np.unique(np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs.as_py()]))
@@ -86,6 +94,7 @@ def _extend(length: int, seed_words: int):
                 order = np.argsort(window, kind="stable")
                 first = np.flatnonzero(np.concatenate(([True], window[order][1:] != window[order][:-1])))
                 ids.append(np.full(len(first), doc_id.as_py(), dtype=np.int64))
+                versions.append(np.full(len(first), version.as_py(), dtype=np.int64))
                 seed_of.append(seeds[at[order[first]]])
                 hash_of.append(window[order[first]])
                 places.append(at[order].astype(np.int32))
@@ -93,21 +102,24 @@ def _extend(length: int, seed_words: int):
             if ids:
                 offsets = np.concatenate(([0], np.cumsum(np.concatenate(ends)))).astype(np.int32)
                 starts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(places)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), _signed(np.concatenate(seed_of)), _signed(np.concatenate(hash_of)), starts], ["doc_id", "seed", "window", "starts"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(versions)), _signed(np.concatenate(seed_of)), _signed(np.concatenate(hash_of)), starts],
+                    ["doc_id", "version", "seed", "window", "starts"],
+                )
 
     return windows
 
 
 def repeated_passages(documents: DataFrame, length: int = LENGTH, seed_words: int = SEED_WORDS) -> DataFrame:
-    """Stretches of words (doc_id, start, stop) that an earlier document (smaller doc_id) also holds.
+    """Stretches of words (doc_id, version, start, stop) that an earlier document (smaller doc_id) also holds.
 
-    ``documents`` has doc_id and text.  Stretches may overlap; together they
+    ``documents`` has doc_id and text; version is the text's hash.  Stretches may overlap; together they
     cover exactly the windows of ``length`` words that start in an earlier document too.
     Rows without a doc_id have no place in that order and are left out.
     """
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = _texts(documents.where("doc_id is not null"))
     runs = written(
-        texts.mapInArrow(_find_runs(length, seed_words), "doc_id long, start int, windows int, seed long, span long"), "passage-runs"
+        texts.mapInArrow(_find_runs(length, seed_words), "doc_id long, version long, start int, windows int, seed long, span long"), "passage-runs"
     )
     kinds = runs.groupBy("seed", "span", "windows").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     seeds = kinds.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("first_doc").alias("a"), F.max("last_doc").alias("b"))
@@ -115,21 +127,21 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH, seed_words: in
     marked = written(
         runs.join(kinds.join(shared, "seed").drop("last_doc"), ["seed", "span", "windows"])
         .where("first_doc < doc_id or kinds > 1")
-        .select("doc_id", "start", "windows", (F.col("first_doc") < F.col("doc_id")).alias("repeat")),
+        .select("doc_id", "version", "start", "windows", (F.col("first_doc") < F.col("doc_id")).alias("repeat")),
         "passage-marks",
     )
-    whole = marked.where("repeat").select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
+    whole = marked.where("repeat").select("doc_id", "version", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
 
-    open_runs = marked.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    open_runs = marked.where("not repeat").groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     windows = written(
-        texts.join(open_runs, "doc_id").select("doc_id", "text", "runs")
-        .mapInArrow(_extend(length, seed_words), "doc_id long, seed long, window long, starts array<int>"),
+        texts.join(open_runs, ["doc_id", "version"]).select("doc_id", "version", "text", "runs")
+        .mapInArrow(_extend(length, seed_words), "doc_id long, version long, seed long, window long, starts array<int>"),
         "passage-windows",
     )
     first = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     single = (
         windows.join(first, ["seed", "window"]).where("first_doc < doc_id")
-        .select("doc_id", F.explode("starts").alias("start")).select("doc_id", "start", (F.col("start") + length).alias("stop"))
+        .select("doc_id", "version", F.explode("starts").alias("start")).select("doc_id", "version", "start", (F.col("start") + length).alias("stop"))
     )
     return whole.unionByName(single)
 
@@ -164,12 +176,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, seed_words: int =
     left, joined by one space).  Words are separated by ASCII white space and
     compared unchanged.  A null or empty text has no words and stays empty; a
     text shorter than ``length`` words stays whole.  Passages repeated only
-    within one document stay.  Further columns of ``documents`` are ignored.
+    within one document stay, also where several rows share its doc_id; each
+    row is cut by its own text.  Further columns of ``documents`` are ignored.
     """
-    spans = repeated_passages(documents, length, seed_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    spans = repeated_passages(documents, length, seed_words).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return (
-        texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+        _texts(documents).join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
         .mapInArrow(_cut_out, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept binary")
         .select("doc_id", "n_words", "n_removed", "kept_sha256", F.col("kept").cast("string").alias("kept_text"))
     )

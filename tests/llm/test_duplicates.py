@@ -52,6 +52,16 @@ def test_repeated_passages_match_brute_force(spark, length, seed_words):
         assert found[i].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
+    rng = random.Random(8)
+    passage, end = invented(rng, 60), invented(rng, 30)
+    rows = [(1, f"{passage} first"), (2, f"{'pad ' * 300}{passage} {end}"), (2, f"second {passage}"), (2, "short"), (2, "short"), (None, passage)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.kept_text) for r in found.collect()) == [
+        (0, 60, passage), (1, 61, rows[0][1]), (2, 1, "short"), (2, 1, "short"), (2, 61, "second"), (2, 390, f"{'pad ' * 300}{end}")
+    ]
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).where("false")
     assert remove_repeats(none).count() == 0

@@ -54,3 +54,11 @@ def test_rows_without_an_id_or_anything_else_do_no_harm(spark):
     none = table.where("false")
     assert secret_scan.secret_report(none).count() == personal_data.personal_data_report(none).count() == 0
     assert decontamination.find_leaks(none, benchmark).count() == license_scan.find_licenses(none, license_scan.notice_templates(spark)).count() == 0
+
+
+def test_repeated_ids_leave_one_row(spark):
+    table = docs(spark, ["a b", "c", "d"])
+    again = table.where("doc_id < 2").unionByName(table.where("doc_id = 1").replace("c", "e")).unionByName(table)
+    left = corpus_pipeline.drop_exact_copies(spark, again, "")
+    assert left.columns == table.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(0, "a b"), (1, "e"), (2, "d")]
