@@ -3,7 +3,8 @@
 Each job takes a ``SparkSession`` and the folder that holds one Parquet table
 per input (``catalog_tables.parquet``, ``catalog_columns.parquet``,
 ``table_lineage.parquet``, ``audit_targets.parquet``, ``policy_terms.parquet``,
-``identifier_rows.parquet``, ``identifier_copies.parquet``), reads what it
+``identifier_rows.parquet``, ``identifier_copies.parquet``,
+``identifier_deliveries.parquet``, ``catalog_snapshots.parquet``), reads what it
 needs with the declared schemas, and returns the result as a lazy DataFrame.
 """
 
@@ -13,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlens.operators import catalog, discovery, graph, health, integrity, lineage, sketches, targets
+from govlens.operators import catalog, deliveries, discovery, documentation_work, graph, health, integrity, lineage, sketches, snapshot_changes, targets
 from govlens.plans import audit, incremental
 from govlens.sources import snapshots, storage
 from govlens.sources.schemas import read_table
@@ -103,6 +104,15 @@ def undocumented_pii_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return discovery.undocumented_pii_columns(_health(spark, base_dir), i.policy_terms)
 
 
+def comment_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return documentation_work.comment_suggestions(_health(spark, base_dir), i.catalog_columns, i.table_lineage)
+
+
+def documentation_priorities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documentation_work.documentation_priorities(_health(spark, base_dir, with_owner=True), Inputs(spark, base_dir).table_lineage)
+
+
 # ---------------------------------------------------------------- discovery
 
 
@@ -290,9 +300,24 @@ def leading_zero_loss_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return integrity.leading_zero_loss_rows(i.identifier_rows, i.identifier_copies)
 
 
+def identifier_loss_by_edge(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return deliveries.identifier_loss_by_edge(i.identifier_deliveries, i.identifier_rows, i.table_lineage)
+
+
+def data_subject_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return deliveries.data_subject_locations(i.identifier_rows, i.identifier_deliveries)
+
+
 # ------------------------------------------------------------ catalog shape
 
 
+def column_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return snapshot_changes.column_changes(i.catalog_snapshots, i.policy_terms)
+
+
 def normalized_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.normalized_column_types(Inputs(spark, base_dir).catalog_columns)
 
@@ -426,3 +451,11 @@ def pii_column_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
     i = Inputs(spark, base_dir)
     return classifier.pii_column_classifier(i.catalog_columns, i.policy_terms)
+
+
+def classifier_candidates_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that the model flags and the audited class's exact rules miss, for people to review."""
+    from govlens.operators import classifier
+
+    i = Inputs(spark, base_dir)
+    return classifier.candidates_for_review(i.catalog_columns, i.catalog_tables, i.policy_terms)

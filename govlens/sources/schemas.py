@@ -53,6 +53,8 @@ IDENTIFIER_ROWS = _schema(("row_key", L), ("cpf", S), ("loaded_at", TS))
 
 IDENTIFIER_COPIES = _schema(("row_key", L), ("cpf", L), ("copied_at", TS))
 
+IDENTIFIER_DELIVERIES = _schema(("consumer_table", S), ("source_table", S), ("row_key", L), ("cpf", S))
+
 SNAPSHOT_COLUMN = T.StructType([T.StructField(n, T.StringType()) for n in ("column_name", "data_type", "comment")])
 CATALOG_SNAPSHOTS = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
@@ -68,6 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "policy_terms": POLICY_TERMS,
     "identifier_rows": IDENTIFIER_ROWS,
     "identifier_copies": IDENTIFIER_COPIES,
+    "identifier_deliveries": IDENTIFIER_DELIVERIES,
     "catalog_snapshots": CATALOG_SNAPSHOTS,
 }
 
@@ -83,6 +86,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "policy_terms": ("rule_kind", "pii_class", "term"),
     "identifier_rows": ("row_key", "cpf"),
     "identifier_copies": ("row_key", "cpf"),
+    "identifier_deliveries": ("consumer_table", "source_table", "row_key", "cpf"),
     "catalog_snapshots": ("snapshot_date", "table_catalog", "table_schema", "table_name", "comment", "columns"),
 }
 

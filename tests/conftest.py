@@ -17,7 +17,7 @@ time.tzset()
 
 TABLES = (
     "catalog_tables", "catalog_columns", "table_lineage", "audit_targets", "policy_terms",
-    "identifier_rows", "identifier_copies",
+    "identifier_rows", "identifier_copies", "identifier_deliveries", "catalog_snapshots",
 )
 
 
