@@ -116,7 +116,7 @@ def mix_sources(
     shards = dealt.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, ["source"], "shard", "shard_size", "source_blocks").select(F.col("source").alias("of"), F.col("shard").alias("part"), "shard_size", "quota")
 
-    shard = Window.partitionBy("source", "shard").orderBy("turn", "doc_id")
+    shard = Window.partitionBy("source", "shard").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     laid = dealt.withColumn("stop", F.sum("size").over(shard))
     joined = laid.join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")), "left")
     count = F.greatest(F.round(F.col("shard_size") / block_words), F.lit(1)).cast("long")
@@ -132,7 +132,9 @@ def mix_sources(
         length = F.col("shard_size") / F.col("count")
         return before * length + (after - before) * (end - block * length)
 
-    taken = full * F.col("size") + F.round(drawn(F.col("stop"))) - F.round(drawn(F.col("stop") - F.col("size")))
+    # The bounds guard against the last digit of the fractions above.
+    part = F.greatest(F.least(F.round(drawn(F.col("stop"))) - F.round(drawn(F.col("stop") - F.col("size"))), F.col("size")), F.lit(0))
+    taken = full * F.col("size") + part
     return held.select(
         "doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken")
     )
