@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlens.llm.spans import count_kind, in_order, match_spans, no_spans, span_list
-from govlens.llm.tables import written
+from govlens.llm.tables import texts_by_row, written
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "context"
@@ -99,14 +99,15 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
 
     Learned identifiers have the kind ``context`` and never overlap a known
     one.  A null text counts as empty; a document without personal data has an
-    empty array.  Without enough seeds nothing is learned.
+    empty array.  Without enough seeds nothing is learned.  Rows that share a
+    doc_id or have none each get the spans of their own text.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    known = written(texts.select("doc_id", known_spans(F.col("text")).alias("spans"), _candidates(F.col("text")).alias("tokens")), "known-spans")
+    texts = texts_by_row(documents)
+    known = written(texts.select("row", known_spans(F.col("text")).alias("spans"), _candidates(F.col("text")).alias("tokens")), "known-spans")
 
     seeds = known.select(F.explode("spans").alias("s")).select(_pattern_before(F.col("s.before")).alias("pattern"), F.xxhash64("s.value").alias("instance"), F.lit(True).alias("seed"))
     free = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
-    others = known.select("doc_id", F.explode(free).alias("s")).select("doc_id", "s", _pattern_before(F.col("s.before")).alias("pattern"))
+    others = known.select("row", F.explode(free).alias("s")).select("row", "s", _pattern_before(F.col("s.before")).alias("pattern"))
     unknown = others.select("pattern", F.xxhash64("s.value").alias("instance"), F.lit(False).alias("seed"))
     edges = written(
         seeds.unionByName(unknown).where("pattern is not null").groupBy("pattern", "instance").agg(F.count("*").alias("times"), F.max("seed").alias("seed")), "pattern-graph"
@@ -121,9 +122,9 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     good = _score_patterns(edges, uses, rounds).where(F.col("score") >= min_score)
     learned = (
         others.join(written(good, "good-patterns").select("pattern"), "pattern")
-        .groupBy("doc_id").agg(F.collect_set("s").alias("learned"))
+        .groupBy("row").agg(F.collect_set("s").alias("learned"))
     )
-    return known.join(written(learned, "learned-spans"), "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("learned", no_spans())).alias("spans"))
+    return known.join(written(learned, "learned-spans"), "row", "left").select("row.doc_id", F.concat("spans", F.coalesce("learned", no_spans())).alias("spans"))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlens.llm.spans import count_kind, in_order, match_spans, no_spans, span_list
-from govlens.llm.tables import written
+from govlens.llm.tables import texts_by_row, written
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,10 @@ def trigram_query(pattern: str) -> list[frozenset[str]] | None:
 
 
 def post(texts: DataFrame, trigrams: list[str]) -> DataFrame:
-    """Postings (trigram, doc_id) of the given trigrams, whatever the case."""
+    """Postings (trigram, row) of the given trigrams, whatever the case."""
     lowered = F.lower("text")
     held = F.filter(F.array(*[F.when(F.contains(lowered, F.lit(t)), F.lit(t)) for t in trigrams]), lambda t: t.isNotNull())
-    return texts.select("doc_id", F.explode_outer(held).alias("trigram")).where("trigram is not null")
+    return texts.select("row", F.explode_outer(held).alias("trigram")).where("trigram is not null")
 
 
 def _rule_spans(text: Column, rule: Rule) -> Column:
@@ -100,32 +100,32 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PR
     """(doc_id, spans) for every document: an array of kind, start, stop and value of each secret, in code points.
 
     A null text counts as empty.  A document without secrets has an empty array.
-    doc_id should be unique; rows that repeat one get the spans of either text.
+    Rows that share a doc_id or have none each get the spans of their own text.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts_by_row(documents)
     queries = {r: trigram_query(r.pattern) for r in rules}
     indexed = {r: q for r, q in queries.items() if q}
     # Rules without a mandatory trigram read each text where it lies; a cheap test comes before the places.
     scans = [F.when(F.col("text").rlike(r.pattern), _rule_spans(F.col("text"), r)).otherwise(no_spans()) for r in rules if r not in indexed]
-    scanned = texts.select("doc_id", F.concat(*scans, no_spans()).alias("spans"))
+    scanned = texts.select("row", F.concat(*scans, no_spans()).alias("spans"))
     if not indexed:
-        return scanned
+        return scanned.select("row.doc_id", "spans")
     trigrams = sorted({t for q in indexed.values() for option in q for t in option})
     postings = written(post(texts, trigrams), "trigram-postings")
-    held = postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))  # as many as the rules ask for, at most
+    held = postings.groupBy("row").agg(F.collect_set("trigram").alias("held"))  # as many as the rules ask for, at most
 
     def matches(query: list[frozenset[str]]) -> Column:
         return reduce(Column.__or__, [reduce(Column.__and__, [F.array_contains("held", t) for t in sorted(option)]) for option in query])
 
     flags = [matches(q).alias(f"has_{r.kind}") for r, q in indexed.items()]
-    candidates = written(held.select("doc_id", *flags).where(reduce(Column.__or__, [F.col(f"has_{r.kind}") for r in indexed])), "secret-candidates")
+    candidates = written(held.select("row", *flags).where(reduce(Column.__or__, [F.col(f"has_{r.kind}") for r in indexed])), "secret-candidates")
     verified = (
-        texts.join(candidates, "doc_id")
-        .select("doc_id", F.concat(*[F.when(F.col(f"has_{r.kind}"), _rule_spans(F.col("text"), r)).otherwise(no_spans()) for r in indexed]).alias("more"))
+        texts.join(candidates, "row")
+        .select("row", F.concat(*[F.when(F.col(f"has_{r.kind}"), _rule_spans(F.col("text"), r)).otherwise(no_spans()) for r in indexed]).alias("more"))
         .where(F.size("more") > 0)
     )
-    found = written(verified.groupBy("doc_id").agg(F.max("more").alias("more")), "secret-spans")
-    return scanned.join(found, "doc_id", "left").select("doc_id", F.concat("spans", F.coalesce("more", no_spans())).alias("spans"))
+    found = written(verified.groupBy("row").agg(F.max("more").alias("more")), "secret-spans")
+    return scanned.join(found, "row", "left").select("row.doc_id", F.concat("spans", F.coalesce("more", no_spans())).alias("spans"))
 
 
 def secret_report(documents: DataFrame) -> DataFrame:

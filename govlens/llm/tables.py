@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from govlens.sources.storage import fresh_dir
 
@@ -14,6 +15,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def texts_by_row(documents: DataFrame) -> DataFrame:
+    """(row, text) of each document, a null text as an empty one.
+
+    ``row`` holds the doc_id and a hash of the text, so rows that share a doc_id
+    or have none are still told apart when results are joined back to them.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version")).alias("row"), text.alias("text"))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

@@ -81,6 +81,17 @@ def test_secrets(spark):
     assert spans[texts.index(SECRETS[7])] == "github:0:40" and "private_key:0:31" in spans[texts.index(SECRETS[8])]
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_spans(spark):
+    # Made-up credentials and addresses.
+    texts = ["password=hunter2hunter2", "my token: abcdefghij", "plain", "write to a.b@c.example", None]
+    for doc_id in (7, None):
+        table = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+        secrets = secret_scan.secret_report(table).collect()
+        assert sorted(r.spans for r in secrets) == ["", "", "", "assign:0:23", "assign:3:20"] and {r.doc_id for r in secrets} == {doc_id}
+        persons = personal_data.personal_data_report(table).collect()
+        assert sorted(r.spans for r in persons) == ["", "", "", "", "email:9:22"]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("(secret|token)=[a-z]+") == [frozenset(["ecr", "cre", "et=", "ret", "sec"]), frozenset(["en=", "ken", "oke", "tok"])]
     assert secret_scan.trigram_query("ab[0-9]cd") is None and secret_scan.trigram_query("(abc)?x") is None
