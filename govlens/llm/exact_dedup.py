@@ -8,9 +8,9 @@ from one count of keys by their first ``MAX_DEPTH`` bits, at most 16,384
 numbers, so the directory is settled before any index row is written, and each
 index file holds the key ranges of whole buckets.
 
-The owner of a bucket keeps, for each key, a chain of the different texts with
-that hash.  Texts enter a chain by their bytes, so a hash collision never joins
-two different texts.  Copies are summed up before the shuffle: a text that a
+Each key has a chain of the different texts with that hash.  Texts enter a chain
+by their bytes, so a hash collision never joins two different texts.  Chains are
+built across all tasks, not by a bucket's owner.  Copies are summed up before the shuffle: a text that a
 third of all documents share is one row for each task that reads it.
 """
 
