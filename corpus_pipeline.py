@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 it kept and ``folder`` holds the other tables, and returns the documents it
-keeps with their columns unchanged.  The last one adds what the mix takes.
+keeps with their columns unchanged.  The last one returns the passages that the
+mix draws from them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.llm import decontamination, exact_dedup, quality, simhash, source_mix
-from govlens.llm.tables import table, written
+from govlens.llm.tables import row_key, table, written
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -52,12 +53,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the mix takes words from, with size, source_size, target and taken; these replace columns of the same name.
+    """The mix itself: a row for each passage drawn, as often as it is drawn, with its words as text.
 
-    Documents without a doc_id cannot be told apart and are not mixed in.
+    start_word is the passage's place in its document, and size, source_size, target and taken
+    are those of the document and its source; these replace columns of the same name.  All other
+    columns are the document's.
     """
-    mixed = source_mix.mix_sources(docs).where("taken > 0")
-    return docs.drop("size", "source_size", "target", "taken").join(mixed, "doc_id")
+    mixed = source_mix.mix_sources(docs).where("taken > 0").drop("doc_id").withColumnRenamed("row", "mixed_row")
+    added = ["size", "source_size", "target", "taken"]
+    kept = [c for c in docs.columns if c not in (*added, "start_word")]
+    texts = docs.select(*kept, row_key().alias("text_row")).join(mixed, F.col("text_row") == F.col("mixed_row"))
+    passages = texts.select(*kept, *added, F.explode_outer(source_mix.drawn_texts(F.col("text"), F.col("drawn"))).alias("passage"))
+    return passages.select(*[F.col("passage.text").alias("text") if c == "text" else c for c in kept], *added, "passage.start_word")
 
 
 STAGES = [

@@ -15,7 +15,7 @@ def substring_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix_query(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a weighted mix of the sources takes."""
+    """Which words of each document a weighted mix of the sources takes, and how many."""
     return source_mix.mix_sources(table(spark, folder, "documents"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.sources.storage import fresh_dir
@@ -25,6 +25,15 @@ def texts_by_row(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version")).alias("row"), text.alias("text"))
 
 
+def row_key(text_sha256: Column | None = None) -> Column:
+    """A 64-bit key of doc_id and text, a null text counting as empty: it tells rows apart that share a doc_id or have none.
+
+    Where only the text's SHA-256 is at hand, it gives the same key.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256) if text_sha256 is None else text_sha256
+    return F.xxhash64(F.col("doc_id").cast("long"), digest)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

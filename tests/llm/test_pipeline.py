@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from govlens.llm import decontamination, exact_dedup, license_scan, personal_data, quality, secret_scan, simhash, source_mix, substring_dedup
@@ -34,6 +35,12 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert kept[2] == {i for i in kept[1] if groups[i] == i or groups[i] not in kept[1]}
     assert kept[3] == kept[2] - {leak}
     assert kept[4] <= kept[3] and left.where("taken > 2 * size").count() == 0
+    drawn, taken = Counter(), {r.doc_id: r.taken for r in left.collect()}
+    for r in left.collect():
+        words = r.text.split()
+        drawn[r.doc_id] += len(words)
+        assert (clean + bad + cases)[r.doc_id].split()[r.start_word : r.start_word + len(words)] == words
+    assert drawn == taken
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[4]
 
 

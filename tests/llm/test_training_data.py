@@ -50,6 +50,21 @@ def test_mix_meets_its_targets(spark, shard_words):
     assert [r.taken for r in source_mix.mix_sources(table.where("source = 'empty'")).collect()] == [0, 0]
 
 
+def test_drawn_ranges_hold_the_words_taken(spark):
+    rng = random.Random(5)
+    texts = [f" {invented(rng, rng.randrange(1, 300))}\n" for _ in range(80)]
+    table = docs(spark, texts)
+    mixed = source_mix.mix_sources(table).join(table.select("doc_id", "text"), "doc_id")
+    found = mixed.select("*", source_mix.drawn_texts(F.col("text"), F.col("drawn")).alias("pieces")).collect()
+    assert len(found) == 80 and len({r.taken / r.size for r in found}) > 3
+    for r in found:
+        words = r.text.split()
+        expected = [(d.start, words[d.start : d.stop]) for d in r.drawn for _ in range(d.times)]
+        assert [(p.start_word, p.text.split()) for p in r.pieces] == expected
+        assert sum(len(w) for _, w in expected) == r.taken and all(w for _, w in expected)
+        assert max([sum(d.times for d in r.drawn if d.start <= i < d.stop) for i in range(r.size)]) <= 2
+
+
 def seats_one_by_one(votes, seats):
     won = dict.fromkeys(votes, 0)
     for _ in range(seats):
