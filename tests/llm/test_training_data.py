@@ -142,3 +142,14 @@ def test_preferences(spark):
     learned = {(r.pair_id, r.part, r.rendered[r.loss_start : r.loss_stop]) for r in found if r.loss_stop}
     assert learned == {(1, "chosen", "hello<|im_end|>"), (1, "rejected", "go away<|im_end|>"), (2, "chosen", "b<|im_end|>"), (2, "chosen", "d<|im_end|>"), (2, "rejected", "x<|im_end|>")}
     assert preferences.format_preferences(side(0).where("false"), side(1).where("false")).count() == 0
+
+
+def test_messages_that_share_a_turn_are_all_rendered(spark):
+    # Made-up chat turns.
+    shared = [(1, 0, "user", "hi"), (1, 1, "user", "are you there"), (1, 1, "assistant", "yes"), (1, 1, "assistant", "yes"), (2, None, "user", "a"), (2, None, "user", "b")]
+    chosen, rejected = (spark.createDataFrame([*shared, (1, 2, "assistant", end)], "pair_id long, turn long, role string, text string") for end in ("good", "bad"))
+    found = preferences.format_preferences(chosen, rejected).orderBy("pair_id", "turn", "message", "part").collect()
+    assert [(r.pair_id, r.part, r.message, r.rendered.split("\n")[1].removesuffix("<|im_end|>")) for r in found] == [
+        (1, "prompt", 0, "hi"), (1, "prompt", 0, "yes"), (1, "prompt", 1, "are you there"), (1, "chosen", 0, "good"), (1, "rejected", 0, "bad"),
+        (2, "prompt", 0, "a"), (2, "prompt", 1, "b"),
+    ]
