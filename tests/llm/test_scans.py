@@ -125,6 +125,25 @@ def test_licenses(spark):
     assert {(r.doc_id - first, r.license) for r in found} == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "MIT")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    rng = random.Random(7)
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+           "either version {} of the License, or (at your option) any later version.")
+    bsd = license_scan._BSD.format("* ", "* ")
+    cases = [
+        ("GPL-2.0", gnu.format("General Public License", "2")), ("GPL-3.0", gnu.format("General Public License", "3")),
+        ("AGPL-3.0", gnu.format("Affero General Public License", "3")), ("LGPL-3.0", gnu.format("Lesser General Public License", "3")),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")), ("MIT", "This project is licensed under the MIT License"),
+        ("GPL-2.0", "It is licensed under the GNU General Public License version 2."), ("GPL-1.0-or-later", "It is licensed under the GNU General Public License."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("BSD-2-Clause", bsd + license_scan._BSD_2_END), ("BSD-3-Clause", bsd + license_scan._BSD_3_END.format("* ").replace("the copyright holder", "Example Inc.") + license_scan._BSD_2_END),
+        ("ISC", license_scan.NOTICES[21][1]), ("CC0-1.0", license_scan.NOTICES[23][1]),
+    ]
+    texts = [f"{invented(rng, 30)} {t} {invented(rng, 30)}" for _, t in cases] + [f"{cases[0][1]} {invented(rng, 9)} {cases[5][1]}"]
+    found = license_scan.find_licenses(docs(spark, texts), license_scan.notice_templates(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)] + [(len(cases), "GPL-2.0"), (len(cases), "MIT")]
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(8)
     items = [invented(rng, n) for n in (12, 30, 45, 60, 60)] + [None, "", "two words", invented(rng, 300)]
