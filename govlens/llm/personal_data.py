@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govlens.llm.spans import count_kind, in_order, match_spans, no_spans, span_list
+from govlens.llm.spans import SPACE, count_kind, in_order, match_spans, no_spans, span_list
 from govlens.llm.tables import texts_by_row, written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,7 +35,6 @@ IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?<![0-9]{2})[0-9]*+(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _digits(value: Column) -> Column:
@@ -57,12 +56,16 @@ def known_spans(text: Column) -> Column:
     )
 
 
-def _pattern_before(before: Column) -> Column:
-    """Hash of the last two words before a match, or null where there are fewer."""
-    words = F.split(F.lower(F.rtrim(F.regexp_replace(before, SPACE, " "))), " ")
-    words = F.filter(words, lambda w: w != "")
-    # The first word may be cut off, so three are needed unless the text begins here.
-    return F.when(F.size(words) > 2, F.xxhash64(F.element_at(words, -2), F.element_at(words, -1)))
+def _in_context(spans: Column, text: Column) -> Column:
+    """Array of (span, pattern): each span with the hash of the two words before the one it starts in, null where there are fewer."""
+
+    def pattern(words: Column, at: Column) -> Column:
+        first = F.get(words, at - 2)
+        return F.when((at > 1) & (first != ""), F.xxhash64(first, F.get(words, at - 1)))
+
+    # As a lambda's argument, the words are split once for all spans.
+    both = F.array(F.struct(spans.alias("spans"), F.when(text.rlike("[0-9@]"), F.split(F.lower(text), SPACE)).alias("words")))
+    return F.flatten(F.transform(both, lambda b: F.transform(b["spans"], lambda s: F.struct(s.alias("span"), pattern(b["words"], s["word"]).alias("pattern")))))
 
 
 def _candidates(text: Column) -> Column:
@@ -103,11 +106,13 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     doc_id or have none each get the spans of their own text.
     """
     texts = texts_by_row(documents)
-    known = written(texts.select("row", known_spans(F.col("text")).alias("spans"), _candidates(F.col("text")).alias("tokens")), "known-spans")
+    known = written(
+        texts.select("row", _in_context(known_spans(F.col("text")), F.col("text")).alias("seeds"), _in_context(_candidates(F.col("text")), F.col("text")).alias("tokens")), "known-spans"
+    ).withColumn("spans", F.col("seeds.span"))
 
-    seeds = known.select(F.explode("spans").alias("s")).select(_pattern_before(F.col("s.before")).alias("pattern"), F.xxhash64("s.value").alias("instance"), F.lit(True).alias("seed"))
-    free = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"])))
-    others = known.select("row", F.explode(free).alias("s")).select("row", "s", _pattern_before(F.col("s.before")).alias("pattern"))
+    seeds = known.select(F.explode("seeds").alias("s")).select("s.pattern", F.xxhash64("s.span.value").alias("instance"), F.lit(True).alias("seed"))
+    free = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["span"]["stop"]) & (t["span"]["start"] < s["stop"])))
+    others = known.select("row", F.explode(free).alias("s")).select("row", F.col("s.span").alias("s"), "s.pattern")
     unknown = others.select("pattern", F.xxhash64("s.value").alias("instance"), F.lit(False).alias("seed"))
     edges = written(
         seeds.unionByName(unknown).where("pattern is not null").groupBy("pattern", "instance").agg(F.count("*").alias("times"), F.max("seed").alias("seed")), "pattern-graph"
@@ -121,7 +126,7 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     uses = written(_count_uses(texts, open_patterns), "pattern-uses")
     good = _score_patterns(edges, uses, rounds).where(F.col("score") >= min_score)
     learned = (
-        others.join(written(good, "good-patterns").select("pattern"), "pattern")
+        others.join(good.select("pattern"), "pattern")
         .groupBy("row").agg(F.collect_set("s").alias("learned"))
     )
     return known.join(written(learned, "learned-spans"), "row", "left").select("row.doc_id", F.concat("spans", F.coalesce("learned", no_spans())).alias("spans"))

@@ -5,30 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "struct<kind:string,start:int,stop:int,value:string,before:string>"
-BEFORE = 80
+SPAN = "struct<kind:string,start:int,stop:int,value:string,word:int>"
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
-    """Array of all matches, leftmost first and not overlapping: kind, start, stop (in code points, end exclusive), value, and up to ``BEFORE`` characters of the text before it.
+    """Array of all matches, leftmost first and not overlapping: kind, start, stop (in code points, end exclusive), value, and word, the index of the word it starts in.
 
     Splitting by the pattern gives the text between the matches, so their
-    lengths add up to each match's place.
+    lengths add up to each match's place.  ``word`` counts the runs of white space
+    before the match, which must not itself begin or end with white space.
     """
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    state = f"struct<at:int,spans:array<{SPAN}>>"
+    state = f"struct<at:int,word:int,spans:array<{SPAN}>>"
 
     def step(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["hit"])
+        word = so_far["word"] + F.regexp_count(pair["gap"], F.lit(SPACE))
         span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["hit"].alias("value"), F.right(pair["gap"], F.lit(BEFORE)).alias("before")
+            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["hit"].alias("value"), word.alias("word")
         )
-        grown = F.struct(stop.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans")).cast(state)
+        grown = F.struct(stop.alias("at"), (word + F.regexp_count(pair["hit"], F.lit(SPACE))).alias("word"), F.concat(so_far["spans"], F.array(span)).alias("spans")).cast(state)
         return F.when(pair["hit"].isNull(), so_far).otherwise(grown)  # the text after the last match
 
     pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state), step)["spans"]
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("word"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state), step)["spans"]
 
 
 def no_spans() -> Column:

@@ -112,6 +112,13 @@ def test_identifiers_of_unknown_format_are_learned_from_their_context(spark):
     assert [[s.value for s in rows[i].spans] for i in range(30, 40)] == [[f"member-77{i}"] for i in range(5)] + [[]] * 5
 
 
+def test_identifiers_close_together_are_learned(spark):
+    # Made-up addresses and numbers.
+    texts = [f"Member no. a{i}@mail.example.com card no. b{i}@mail.example.com" for i in range(10)] + ["Member no. A-1001 card no. B-2002"]
+    rows = {r.doc_id: {s.value for s in r.spans} for r in personal_data.find_personal_data(docs(spark, texts)).collect()}
+    assert rows[10] == {"A-1001", "B-2002"}
+
+
 def test_licenses(spark):
     rng = random.Random(6)
     notice = license_scan.NOTICES[8][1]
