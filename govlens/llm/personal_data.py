@@ -10,7 +10,8 @@ instances form a graph, which Spark scores in rounds:
 * an instance's score is that of its best pattern; seeds keep the score 1.
 
 Patterns that score ``MIN_SCORE`` or more, backed by ``MIN_SUPPORT`` different
-instances, reveal identifiers of unknown format.  Words that mostly precede
+instances, reveal identifiers of unknown format.  These back further patterns
+in the next round, as seeds do.  Words that mostly precede
 ordinary text score near zero, so common phrases never become patterns.
 """
 
@@ -82,19 +83,31 @@ def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
-def _score_patterns(edges: DataFrame, uses: DataFrame, rounds: int) -> DataFrame:
-    """(pattern, score) after ``rounds`` of scoring patterns by instances and instances by patterns.
+def _learn_patterns(texts: DataFrame, edges: DataFrame, rounds: int, min_score: float, min_support: int) -> DataFrame:
+    """(pattern, score) of the accepted patterns after ``rounds`` of scoring patterns by instances and instances by patterns.
 
-    ``edges`` has pattern, instance, times and seed; ``uses`` counts each pattern's places in the corpus.
+    ``edges`` has pattern, instance, times and seed.  A pattern is scored once
+    ``min_support`` different instances back it: seeds, or what accepted patterns have found.
     """
-    scored = edges.withColumn("value", F.col("seed").cast("double"))
+    tried = uses = None
+    worth = edges.withColumn("value", F.col("seed").cast("double"))
     for turn in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.sum(F.col("value") * F.col("times")).alias("sum"))
-        patterns = patterns.join(uses, "pattern").select("pattern", F.least(F.col("sum") / F.greatest("uses", F.lit(1)), F.lit(1.0)).alias("score"))
+        backed = worth.groupBy("pattern").agg(F.count_if(F.col("value") >= min_score).alias("support"), F.sum("times").alias("most")).where(F.col("support") >= min_support)
+        new = written((backed.join(tried, "pattern", "left_anti") if tried else backed).select("pattern", "most"), "backed-patterns")
+        if uses is None or not new.isEmpty():
+            # The texts with identifiers already show most common phrases for what they
+            # are: even if all its instances scored 1, such a pattern would stay too low.
+            part = _count_uses(texts.where(F.col("text").rlike("[0-9@]")), new)
+            open_patterns = written(part.join(new, "pattern").where(F.col("most") >= F.col("uses") * min_score).select("pattern"), "open-patterns")
+            counted = written(_count_uses(texts, open_patterns), "pattern-uses")
+            tried = tried.unionByName(new.select("pattern")) if tried else new.select("pattern")
+            uses = uses.unionByName(counted) if uses else counted
+        sums = worth.groupBy("pattern").agg(F.sum(F.col("value") * F.col("times")).alias("sum"))
+        scores = written(sums.join(uses, "pattern").select("pattern", F.least(F.col("sum") / F.greatest("uses", F.lit(1)), F.lit(1.0)).alias("score")), "pattern-scores")
         if turn < rounds - 1:
-            best = edges.join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
-            scored = edges.join(best, "instance").withColumn("value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
-    return patterns
+            best = edges.join(scores, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+            worth = edges.join(written(best, "instance-scores"), "instance", "left").withColumn("value", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))))
+    return scores.where(F.col("score") >= min_score)
 
 
 def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -117,14 +130,7 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     edges = written(
         seeds.unionByName(unknown).where("pattern is not null").groupBy("pattern", "instance").agg(F.count("*").alias("times"), F.max("seed").alias("seed")), "pattern-graph"
     )
-    backed = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds"), F.sum("times").alias("most")).where(F.col("seeds") >= min_support)
-    # The texts with identifiers already show most common phrases for what they
-    # are: even if all its instances scored 1, such a pattern would stay too low.
-    backed = written(backed.select("pattern", "most"), "backed-patterns")
-    part = _count_uses(texts.where(F.col("text").rlike("[0-9@]")), backed)
-    open_patterns = written(part.join(backed, "pattern").where(F.col("most") >= F.col("uses") * min_score).select("pattern"), "open-patterns")
-    uses = written(_count_uses(texts, open_patterns), "pattern-uses")
-    good = _score_patterns(edges, uses, rounds).where(F.col("score") >= min_score)
+    good = _learn_patterns(texts, edges, rounds, min_score, min_support)
     learned = (
         others.join(good.select("pattern"), "pattern")
         .groupBy("row").agg(F.collect_set("s").alias("learned"))

@@ -112,6 +112,16 @@ def test_identifiers_of_unknown_format_are_learned_from_their_context(spark):
     assert [[s.value for s in rows[i].spans] for i in range(30, 40)] == [[f"member-77{i}"] for i in range(5)] + [[]] * 5
 
 
+def test_learned_identifiers_reveal_further_patterns(spark):
+    rng = random.Random(11)
+    # Made-up addresses and numbers; no address stands behind "holder no.".
+    texts = [f"{invented(rng, 9)} contact me at user{i}@mail.example.com" for i in range(30)]
+    texts += [f"{invented(rng, 9)} contact me at K-77{i} now" for i in range(8)] + [f"{invented(rng, 9)} holder no. K-77{i} now" for i in range(8)]
+    texts += [f"{invented(rng, 9)} holder no. Z-{i} now" for i in range(3)]
+    rows = {r.doc_id: [s.value for s in r.spans] for r in personal_data.find_personal_data(docs(spark, texts)).collect()}
+    assert [rows[i] for i in range(38, 49)] == [[f"K-77{i}"] for i in range(8)] + [[f"Z-{i}"] for i in range(3)]
+
+
 def test_identifiers_close_together_are_learned(spark):
     # Made-up addresses and numbers.
     texts = [f"Member no. a{i}@mail.example.com card no. b{i}@mail.example.com" for i in range(10)] + ["Member no. A-1001 card no. B-2002"]
