@@ -16,8 +16,9 @@ from govlens.llm.tables import row_key, table, written
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids in ``dropped``; documents without a doc_id stay."""
-    return docs.join(written(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose key (``row_key``) is in ``dropped``, a table of one column."""
+    keys = written(dropped.toDF("dropped_row").distinct(), "dropped-documents")
+    return docs.join(keys, row_key() == F.col("dropped_row"), "left_anti")
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -31,6 +32,11 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single.select("row.*"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text), where doc_id is the row's key, so that rows which share a doc_id or have none are judged one by one."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on the labels of the folder."""
     return quality.keep_good(docs, quality.train(docs, table(spark, folder, "labels")))
@@ -39,17 +45,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with identical texts, the one with the largest doc_id; later stages can rely on unique ids."""
     docs = _one_row_per_id(docs)
-    return _without(docs, exact_dedup.find_copies(docs).where("not kept"))
+    return _without(docs, exact_dedup.find_copies(docs).where("not kept").select(row_key(F.col("text_sha256"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    return _without(docs, simhash.near_duplicates(docs).where("component_id != doc_id"))
+    """One document of each group of near duplicates, the one with the smallest doc_id; one without a doc_id stays only if all are."""
+    groups = simhash.near_duplicates(_keyed(docs)).select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    members = written(groups.join(ids, "row"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return _without(docs, members.select("row").join(first, "row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return _without(docs, decontamination.find_leaks(docs, table(spark, folder, "benchmark")))
+    return _without(docs, decontamination.find_leaks(_keyed(docs), table(spark, folder, "benchmark")).select("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

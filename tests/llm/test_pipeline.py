@@ -69,3 +69,11 @@ def test_repeated_ids_leave_one_row(spark):
     left = corpus_pipeline.drop_exact_copies(spark, again, "")
     assert left.columns == table.columns
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(0, "a b"), (1, "e"), (2, "d")]
+
+
+def test_leaks_in_documents_without_an_id_are_dropped(spark, tmp_path):
+    rng = random.Random(3)
+    item, clean = invented(rng, 40), invented(rng, 100)
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table = spark.createDataFrame([(None, clean), (None, f"{clean} {item}")], "doc_id long, text string")
+    assert [r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path)).collect()] == [clean]
