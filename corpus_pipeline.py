@@ -21,15 +21,16 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == F.col("dropped_row"), "left_anti")
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each doc_id, the one with the greatest text; rows without a doc_id stay.
+def _one_row_per_text_and_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text, a null text counting as empty; rows without a doc_id share one.
 
-    Only rows that share a doc_id are moved, and each task keeps one of them before they meet.
+    Only such repeated rows are moved, and each task keeps one of them before they meet.
     """
-    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    repeated = written(docs.groupBy(row_key().alias("repeated_row")).count().where("count > 1").select("repeated_row"), "repeated-rows")
+    same = row_key() == F.col("repeated_row")
     row = F.struct(*docs.columns)
-    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row"))
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(single.select("row.*"))
+    single = docs.join(repeated, same, "left_semi").groupBy(row_key().alias("repeated_row")).agg(F.max_by(row, F.to_json(row)).alias("row"))
+    return docs.join(repeated, same, "left_anti").unionByName(single.select("row.*"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with identical texts, the one with the largest doc_id; later stages can rely on unique ids."""
-    docs = _one_row_per_id(docs)
+    """One document of each group with identical texts, the one with the largest doc_id; different texts that share a doc_id all stay."""
+    docs = _one_row_per_text_and_id(docs)
     return _without(docs, exact_dedup.find_copies(docs).where("not kept").select(row_key(F.col("text_sha256"))))
 
 

@@ -63,12 +63,29 @@ def test_rows_without_an_id_or_anything_else_do_no_harm(spark):
     assert decontamination.find_leaks(none, benchmark).count() == license_scan.find_licenses(none, license_scan.notice_templates(spark)).count() == 0
 
 
-def test_repeated_ids_leave_one_row(spark):
+def test_repeated_ids_keep_their_different_texts(spark):
     table = docs(spark, ["a b", "c", "d"])
     again = table.where("doc_id < 2").unionByName(table.where("doc_id = 1").replace("c", "e")).unionByName(table)
     left = corpus_pipeline.drop_exact_copies(spark, again, "")
     assert left.columns == table.columns
-    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(0, "a b"), (1, "e"), (2, "d")]
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(0, "a b"), (1, "c"), (1, "e"), (2, "d")]
+
+
+def test_documents_without_an_id_are_judged_and_mixed(spark, tmp_path):
+    rng = random.Random(3)
+    clean, item = [invented(rng, 300) for _ in range(4)], invented(rng, 40)
+    near = clean[0].split()
+    near[150] = "changed"
+    near = next(t for t in (" ".join(near), clean[0] + " ", clean[0].upper()) if simhash.text_fingerprint(t.encode()) == simhash.text_fingerprint(clean[0].encode()))
+    leak = f"{invented(rng, 100)} {item} {invented(rng, 100)}"
+    rows = [(7, clean[0]), (7, clean[1]), (None, clean[2]), (None, clean[2]), (None, clean[3]), (None, clean[1]), (None, near), (None, leak), (7, leak + " end")]
+    left = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        left = stage(spark, left, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(7, clean[0]), (7, clean[1]), (0, clean[2]), (0, clean[3])])
+    mixed = corpus_pipeline.mix_to_weights(spark, left, "").collect()
+    assert {r.doc_id for r in mixed} == {7, None} and abs(sum(len(r.text.split()) for r in mixed) - 1800) <= 64
 
 
 def test_leaks_in_documents_without_an_id_are_dropped(spark, tmp_path):
