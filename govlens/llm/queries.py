@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlens.llm import decontamination, exact_dedup, license_scan, personal_data, quality, secret_scan, simhash, source_mix, substring_dedup
+from govlens.llm import (
+    decontamination, exact_dedup, language_model, license_scan, personal_data, quality, ranked_search, secret_scan, simhash, source_mix, substring_dedup,
+)
 from govlens.llm.tables import table
 
 
@@ -55,3 +57,16 @@ def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination_query(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items leaked into which documents."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def language_model_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model learned from four fifths of them; held_out marks the rest."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.train(documents.where(~held_out))
+    return language_model.score(documents, model).withColumn("held_out", held_out)
+
+
+def ranked_search_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
