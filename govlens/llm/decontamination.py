@@ -22,7 +22,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govlens.llm.shingles import SIMILARITY, plain_words, shingle_hashes, slice_from
+from govlens.llm.shingles import SIMILARITY, plain_words, sharing, shingle_hashes, slice_from
 from govlens.llm.tables import written
 
 RADIUS = 20
@@ -74,11 +74,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = S
     items = benchmark.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("words"))
     items = items.where(F.size("words") > 0).select("item_id", shingle_hashes(F.col("words")).alias("item"))
     items = written(items.select("item_id", "item", F.size("item").alias("size"), simhash(F.col("item")).alias("item_bits")), "benchmark-items")
-    shingled = (
-        documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
-        .select("doc_id", shingle_hashes(F.col("words")).alias("shingles"))
-    )
-
+    shingled = sharing(documents, items.select(F.explode("item")))
     places = items.select("size", F.posexplode("item").alias("offset", "shingle")).distinct()
     windows = (
         shingled.select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(places, "shingle")

@@ -11,15 +11,18 @@ match one place.  Each shared shingle there goes to the template with the
 highest containment, and a match that wins fewer than half of its own is dropped.
 
 Only windows that share a shingle with some template are hashed, as no other
-can hold 80 % of one.
+can hold 80 % of one.  Templates of fewer than five words are one shingle of
+that length, and are looked for among the texts' shingles of the same length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from govlens.llm.shingles import SIMILARITY, plain_words, shingle_hashes, slice_from
+from govlens.llm.shingles import SHINGLE_WORDS, SIMILARITY, plain_words, sharing, shingle_hashes, slice_from
 from govlens.llm.tables import written
 
 BANDS = 16
@@ -112,7 +115,8 @@ def _named_notices() -> list[tuple[str, str]]:
                 f"licensed under a Creative Commons {full} {version} {scope} License", f"licensed under the Creative Commons {full} {version} {scope} License",
                 f"licensed under CC {kind} {version}", f"licensed under a CC {kind} {version} license",
             )]
-    return found
+    tags = [spdx for spdx, _ in NOTICES] + [spdx for spdx, _ in found] + list(NAMES)
+    return found + [(spdx, f"SPDX-License-Identifier: {form}") for spdx in sorted(set(tags)) for form in (spdx, f"{spdx}-only", f"{spdx}-or-later")[: 3 if "GPL" in spdx and "later" not in spdx else 1]]
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -137,15 +141,26 @@ def find_licenses(documents: DataFrame, templates: DataFrame, containment: float
     compared without case and punctuation, in shingles of five.  Where templates of
     several licences match one place, the one with the highest containment counts,
     of equal ones the longest.  Null and empty
-    texts match nothing; ties go to the first place.  Other columns are ignored.
+    texts match nothing; ties go to the first place.  Rows without a doc_id and other columns are ignored.
     """
-    words = templates.where("license is not null").select("license", plain_words(F.col("text")).alias("words"))
-    known = words.where(F.size("words") > 0).select("license", F.array_distinct(shingle_hashes(F.col("words"))).alias("template"))
+    words = written(templates.where("license is not null").select("license", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0), "license-words")
+    lengths = [r[0] for r in words.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect()]  # 1 to 5
+    matches = reduce(DataFrame.unionByName, [
+        _matches(documents, words.where(F.least(F.size("words"), F.lit(SHINGLE_WORDS)) == n), n, containment) for n in sorted(lengths)
+    ]) if lengths else _matches(documents, words, SHINGLE_WORDS, containment)
+    match = ["doc_id", "license", "start", "size"]
+    claims = matches.select(*match, "m.containment", F.explode_outer("m.places").alias("at"))
+    winner = F.max(F.struct("containment", "size", "license")).over(Window.partitionBy("doc_id", "at"))["license"]
+    clear = claims.withColumn("won", (winner == F.col("license")).cast("int")).groupBy(*match, "containment").agg(F.avg("won").alias("won")).where("won >= 0.5")
+    best = clear.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("back"))).alias("best"))
+    return best.select("doc_id", "license", (-F.col("best.back")).alias("start_word"), "best.containment")
+
+
+def _matches(documents: DataFrame, words: DataFrame, shingle_words: int, containment: float) -> DataFrame:
+    """(doc_id, license, start, size, m) for each window that holds a template, with ``m`` its containment and the places of the shared shingles."""
+    known = words.select("license", F.array_distinct(shingle_hashes(F.col("words"), shingle_words)).alias("template"))
     known = written(known.select("*", F.size("template").alias("size"), F.greatest(F.floor(F.size("template") / OVERLAP), F.lit(1)).cast("int").alias("step")), "license-templates")
-    shingled = (
-        documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
-        .select("doc_id", shingle_hashes(F.col("words")).alias("shingles"))
-    )
+    shingled = sharing(documents, known.select(F.explode("template")), shingle_words)
 
     # Starts, at multiples of the step, of all windows that cover a shared shingle.
     shared = known.select("size", "step", F.explode("template").alias("shingle")).distinct()
@@ -168,10 +183,4 @@ def find_licenses(documents: DataFrame, templates: DataFrame, containment: float
     verified = found.withColumn("containment", held).where(F.col("containment") >= containment)
     first_around = F.greatest(F.col("start") - F.col("step"), F.lit(0))
     places = F.filter(F.transform("around", lambda x, i: F.when(F.array_contains("template", x), first_around + i)), lambda at: at.isNotNull())
-    match = ["doc_id", "license", "start", "size"]
-    matches = verified.groupBy(*match).agg(F.max(F.struct("containment", places.alias("places"))).alias("m"))
-    claims = matches.select(*match, "m.containment", F.explode_outer("m.places").alias("at"))
-    winner = F.max(F.struct("containment", "size", "license")).over(Window.partitionBy("doc_id", "at"))["license"]
-    clear = claims.withColumn("won", (winner == F.col("license")).cast("int")).groupBy(*match, "containment").agg(F.avg("won").alias("won")).where("won >= 0.5")
-    best = clear.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("back"))).alias("best"))
-    return best.select("doc_id", "license", (-F.col("best.back")).alias("start_word"), "best.containment")
+    return verified.groupBy("doc_id", "license", "start", "size").agg(F.max(F.struct("containment", places.alias("places"))).alias("m"))

@@ -3,7 +3,7 @@
 A document's score is the sum over the query's terms of the term's weight
 times how strongly the document is about it.  Each term has a list of its
 documents, highest contribution first, and the lists are read from the top in
-levels, each of which reaches down to half the contribution of the one before.
+levels, each of which reaches down to a quarter of the contribution of the one before.
 After a level,
 
 * what a document has collected is the lower end of its score, and
@@ -87,7 +87,7 @@ def _entries(documents: DataFrame, terms: list[str]) -> DataFrame:
 def impact_lists(documents: DataFrame, terms: list[str]) -> DataFrame:
     """(level, term, impact, row, doc_id): the lists of ``terms``, written by level and within it in order of falling impact.
 
-    ``impact`` is what the entry adds to a score, ``level`` its number of binary digits.
+    ``impact`` is what the entry adds to a score, ``level`` half its number of binary digits, rounded up.
     """
     entries = written(_entries(documents, terms), "search-entries")
     count, total = entries.where(F.col("term") == _DOCUMENT).agg(F.count("*"), F.sum("size")).first()
@@ -98,7 +98,7 @@ def impact_lists(documents: DataFrame, terms: list[str]) -> DataFrame:
     impact = F.col("weight") * F.expr("(1000000000L * tf) div (1000 * tf + 12 * length)")
     lists = held.withColumn("length", length).join(F.broadcast(weights), "term").select("term", impact.alias("impact"), "row", "doc_id").where("impact > 0")  # a row for each of ``terms``
     path = fresh_dir(documents.sparkSession, "impact-lists")
-    levels = lists.withColumn("level", F.length(F.bin("impact")))
+    levels = lists.withColumn("level", F.ceil(F.length(F.bin("impact")) / 2).cast("int"))
     levels.sortWithinPartitions("level", "term", F.desc("impact")).write.partitionBy("level").parquet(path)
     return documents.sparkSession.read.schema(levels.schema).parquet(path)
 
@@ -130,7 +130,7 @@ def _search_block(documents: DataFrame, wanted: DataFrame, top: int) -> DataFram
     asked = written(wanted.join(places, "term").select("item_id", F.col("place").alias("term"), "times"), "asked-terms")
     lists = impact_lists(documents, terms)
     ranges = written(lists.groupBy("term").agg(F.min("impact").alias("least"), F.max("impact").alias("most")), "list-ranges")
-    levels = sorted((r[0] for r in lists.select("level").distinct().collect()), reverse=True)  # 63 at most
+    levels = sorted((r[0] for r in lists.select("level").distinct().collect()), reverse=True)  # 32 at most
 
     scores = spark.createDataFrame([], "item_id long, row long, doc_id long, score long")
     still_open = asked
@@ -142,7 +142,7 @@ def _search_block(documents: DataFrame, wanted: DataFrame, top: int) -> DataFram
         scores = written(collected.groupBy("item_id", "row", "doc_id").agg(F.sum("score").alias("score")), "search-scores")
 
         # The most that a document can still collect: unread entries lie below the level.
-        below = (1 << (level - 1)) - 1
+        below = (1 << 2 * (level - 1)) - 1
         unread = asked.join(ranges, "term").where(F.col("least") <= below).groupBy("item_id").agg(F.sum(F.col("times") * F.least("most", F.lit(below))).alias("unread"))
         kth = _best(scores, top).where(F.col("rank") == top).select("item_id", F.col("score").alias("kth"))
         state = written(asked.select("item_id").distinct().join(unread, "item_id", "left").join(kth, "item_id", "left").fillna(0, ["unread", "kth"]), "search-state")

@@ -7,11 +7,15 @@ the words split anew for every shingle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from govlens.llm.tables import written
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Most shingles that every task may hold to compare texts with.
+HELD_SHINGLES = 200_000
 
 
 def plain_words(text: Column) -> Column:
@@ -30,3 +34,22 @@ def slice_from(values: Column, start: Column, length: Column) -> Column:
     """``length`` values from the zero-based ``start``, less where the array begins later or ends sooner."""
     first = F.greatest(start, F.lit(0))
     return F.slice(values, first + 1, F.greatest(start + length - first, F.lit(0)))
+
+
+def sharing(documents: DataFrame, wanted: DataFrame, size: int = SHINGLE_WORDS, limit: int = HELD_SHINGLES) -> DataFrame:
+    """(doc_id, shingles) of the documents with an id that hold any shingle of ``wanted``, a table of one column.
+
+    They are picked row by row, so the rest of the corpus is never shuffled.  More than ``limit``
+    wanted shingles are joined instead; this changes the plan only, never the result.
+    """
+    shingled = documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), shingle_hashes(plain_words(F.col("text")), size).alias("shingles")
+    )
+    wanted = wanted.toDF("shingle").distinct()
+    if wanted.count() <= limit:
+        held = wanted.agg(F.collect_set("shingle").alias("wanted"))  # one row
+        found = shingled.join(F.broadcast(held), F.arrays_overlap("shingles", "wanted")).drop("wanted")
+    else:
+        ids = shingled.select("doc_id", F.explode_outer("shingles").alias("shingle")).join(wanted, "shingle", "left_semi").select("doc_id").distinct()
+        found = shingled.join(ids, "doc_id", "left_semi")
+    return written(found, "sharing-documents")

@@ -10,8 +10,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from govlens.llm import decontamination, license_scan, personal_data, secret_scan
+from govlens.llm.shingles import plain_words, sharing, shingle_hashes
 from tests.llm.helpers import ODD_TEXTS, docs, invented
 
 # Made-up credentials.
@@ -137,9 +139,10 @@ def test_licenses(spark):
     texts += [
         f"{invented(rng, 90)} {notice} {invented(rng, 90)}", f"{invented(rng, 33)} {notice.upper().replace(',', '')}", notice.replace("charge", "cost"),
         "Released under the\n# MIT License", "Released under some MIT License.", " ".join(notice.split()[:12]),
+        f"{invented(rng, 70)} SPDX-License-Identifier: MIT {invented(rng, 50)}", f"// SPDX-License-Identifier: LGPL-2.1-or-later\n{invented(rng, 50)}",
     ]
     found = license_scan.find_licenses(docs(spark, texts), license_scan.notice_templates(spark)).collect()
-    assert {(r.doc_id - first, r.license) for r in found} == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "MIT")}
+    assert {(r.doc_id - first, r.license) for r in found} == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "MIT"), (6, "MIT"), (7, "LGPL-2.1")}
 
 
 def test_related_licenses_are_told_apart(spark):
@@ -191,3 +194,11 @@ def test_block_lookup_finds_all_fingerprints_within_the_radius(spark, near):
 
     shared = F.arrays_overlap(decontamination._blocks(F.col("a"), True), decontamination._blocks(F.col("b"), False))
     assert spark.createDataFrame(rows, "i long, a long, b long").where(shared).count() == 200
+
+
+def test_documents_that_share_a_shingle_are_the_same_by_either_plan(spark):
+    rng = random.Random(8)
+    texts = ODD_TEXTS + [invented(rng, 40, vocabulary=12) for _ in range(60)]
+    wanted = docs(spark, [invented(rng, 30, vocabulary=12) for _ in range(9)]).select(F.explode(shingle_hashes(plain_words(F.col("text")))))
+    held, joined = ({tuple(map(str, r)) for r in sharing(docs(spark, texts), wanted, limit=limit).collect()} for limit in (10**6, 0))
+    assert held == joined and 0 < len(held) < len(texts)
