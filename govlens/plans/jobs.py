@@ -13,10 +13,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from govlens.operators import catalog, deliveries, discovery, documentation_work, graph, health, integrity, lineage, sketches, snapshot_changes, targets
-from govlens.plans import audit, incremental
-from govlens.sources import snapshots, storage
+from pyspark.sql import functions as F
+
+from govlens.operators import (
+    arrival, catalog, column_lineage, deliveries, discovery, documentation_work, graph, health, integrity, lineage, schema_history, sketches, snapshot_changes,
+    targets, value_overlap,
+)
+from govlens.plans import audit, incremental, live_audit
+from govlens.sources import catalogs, snapshots, storage
 from govlens.sources.schemas import read_table
 from govlens.streaming import lineage_stream
 
@@ -264,6 +268,34 @@ def audit_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.audit_status_summary(rows)
 
 
+def _catalog_readers(spark: SparkSession, i: Inputs) -> tuple[live_audit.Readers, live_audit.Readers]:
+    """Readers of tables and of columns that serve each listed catalog its own rows; any other is sought in the session, as a live one would be."""
+    live = {r[0] for r in i.catalog_tables.select(F.lower("table_catalog")).distinct().collect()}
+
+    def readers(rows: DataFrame, view: str) -> live_audit.Readers:
+        def of(names: list[str]):
+            own = {c: (lambda c=c: rows.where(F.lower("table_catalog") == c)) for c in names if c in live}
+            return own | catalogs.information_schema_readers(spark, [c for c in names if c not in live], view)
+
+        return of
+
+    return readers(i.catalog_tables, "tables"), readers(i.catalog_columns, "columns")
+
+
+def live_pii_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit of typed names with each catalog read on its own; written with the names of the skipped catalogs beside it."""
+    i = Inputs(spark, base_dir)
+    rows, skipped = live_audit.live_pii_audit(i.audit_targets, i.table_lineage, i.policy_terms, *_catalog_readers(spark, i))
+    published(spark.createDataFrame([(c,) for c in skipped], "catalog string"), "skipped_catalogs")
+    return published(rows, "live_pii_audit").orderBy("target_order", "target_table", "consumer_table").drop("target_order")
+
+
+def live_catalog_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documentation health of the catalogs that the audit targets lie in, each read on its own."""
+    i = Inputs(spark, base_dir)
+    return health.order_health(published(live_audit.live_catalog_health(i.audit_targets, i.policy_terms, *_catalog_readers(spark, i)), "live_catalog_health"))
+
+
 def pii_type_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return integrity.pii_type_parity(i.table_lineage, i.catalog_columns, i.policy_terms)
@@ -310,6 +342,11 @@ def data_subject_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.data_subject_locations(i.identifier_rows, i.identifier_deliveries)
 
 
+def identifier_copies_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return value_overlap.identifier_copies_by_value(i.identifier_deliveries, i.identifier_rows, i.table_lineage)
+
+
 # ------------------------------------------------------------ catalog shape
 
 
@@ -385,6 +422,21 @@ def lineage_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.lineage_cycles(Inputs(spark, base_dir).table_lineage)
 
 
+def impact_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return arrival.impact_timeline(i.audit_targets, i.table_lineage, i.catalog_tables)
+
+
+def identifier_events_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return schema_history.identifier_events_asof(i.table_lineage, i.catalog_snapshots, i.policy_terms)
+
+
+def column_lineage_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return column_lineage.column_lineage_inferred(i.table_lineage, i.catalog_columns)
+
+
 def approx_consumer_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_consumer_fanout(Inputs(spark, base_dir).table_lineage)
 
