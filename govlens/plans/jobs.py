@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.operators import (
-    arrival, catalog, column_lineage, deliveries, discovery, documentation_work, graph, health, integrity, lineage, schema_history, sketches, snapshot_changes,
-    targets, value_overlap,
+    arrival, catalog, column_lineage, deliveries, discovery, documentation_work, graph, health, importance, integrity, lineage, near_names, schema_history,
+    similar_tables, sketches, snapshot_changes, targets, value_overlap,
 )
 from govlens.plans import audit, incremental, live_audit
 from govlens.sources import catalogs, snapshots, storage
@@ -432,6 +432,30 @@ def identifier_events_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_history.identifier_events_asof(i.table_lineage, i.catalog_snapshots, i.policy_terms)
 
 
+def table_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return importance.table_importance(i.table_lineage, i.catalog_tables)
+
+
+def export_choke_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return importance.export_choke_points(i.table_lineage, i.catalog_tables, discovery.holder_keys(i.catalog_columns, i.policy_terms), i.policy_terms)
+
+
+def leading_zero_loss_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return importance.leading_zero_loss_origins(pii_type_parity(spark, base_dir), Inputs(spark, base_dir).catalog_tables)
+
+
+def near_copy_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return similar_tables.near_copy_tables(i.catalog_tables, i.catalog_columns)
+
+
+def misspelt_identifier_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    return near_names.misspelt_identifier_columns(i.catalog_columns, i.policy_terms)
+
+
 def column_lineage_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return column_lineage.column_lineage_inferred(i.table_lineage, i.catalog_columns)
