@@ -42,8 +42,10 @@ def sharing(documents: DataFrame, wanted: DataFrame, size: int = SHINGLE_WORDS,
     They are picked row by row, so the rest of the corpus is never shuffled.  More than ``limit``
     wanted shingles are joined instead; this changes the plan only, never the result.
     """
-    shingled = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), shingle_hashes(plain_words(F.col("text")), size).alias("shingles")
+    # Words are a column of their own: within the shingles' expression they would be split anew for each one.
+    shingled = (
+        documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
+        .select("doc_id", shingle_hashes(F.col("words"), size).alias("shingles"))
     )
     wanted = wanted.toDF("shingle").distinct()
     if wanted.count() <= limit:
