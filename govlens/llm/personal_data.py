@@ -74,6 +74,20 @@ def _candidates(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), match_spans(text, r"(?<![^\x20\x09-\x0D])(?=[^0-9@\x20\x09-\x0D]*+[0-9@])[^\x20\x09-\x0D]++", LEARNED)).otherwise(no_spans())
 
 
+def _uncovered(tokens: Column, spans: Column) -> Column:
+    """The tokens that share no word with a span; both are sorted by word together, as a text may hold very many of each."""
+    covered = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["word"], s["word"] + F.regexp_count(s["value"], F.lit(SPACE))))))
+    marks = F.transform(covered, lambda w: F.struct(w.alias("word"), F.lit(-1).alias("token")))
+    places = F.transform(tokens, lambda t, i: F.struct(t["span"]["word"].alias("word"), i.alias("token")))
+    both = F.array(F.struct(tokens.alias("tokens"), F.sort_array(F.concat(marks, places)).alias("places")))
+
+    def free(b: Column) -> Column:
+        alone = F.filter(b["places"], lambda p, i: (p["token"] >= 0) & ((i == 0) | (F.get(b["places"], i - 1)["word"] != p["word"])))
+        return F.transform(alone, lambda p: F.get(b["tokens"], p["token"]))
+
+    return F.flatten(F.transform(both, free))
+
+
 def _count_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """(pattern, uses): how often the two words of each pattern stand together in ``texts``."""
     pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0))), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
@@ -124,8 +138,7 @@ def find_personal_data(documents: DataFrame, rounds: int = ROUNDS, min_score: fl
     ).withColumn("spans", F.col("seeds.span"))
 
     seeds = known.select(F.explode("seeds").alias("s")).select("s.pattern", F.xxhash64("s.span.value").alias("instance"), F.lit(True).alias("seed"))
-    free = F.filter("tokens", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["span"]["stop"]) & (t["span"]["start"] < s["stop"])))
-    others = known.select("row", F.explode(free).alias("s")).select("row", F.col("s.span").alias("s"), "s.pattern")
+    others = known.select("row", F.explode(_uncovered(F.col("tokens"), F.col("spans"))).alias("s")).select("row", F.col("s.span").alias("s"), "s.pattern")
     unknown = others.select("pattern", F.xxhash64("s.value").alias("instance"), F.lit(False).alias("seed"))
     edges = written(
         seeds.unionByName(unknown).where("pattern is not null").groupBy("pattern", "instance").agg(F.count("*").alias("times"), F.max("seed").alias("seed")), "pattern-graph"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,stop:int,value:string,word:int>"
 SPACE = r"[\x20\x09-\x0D]+"
+BLOCK = 256
 
 
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
@@ -15,22 +16,37 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     Splitting by the pattern gives the text between the matches, so their
     lengths add up to each match's place.  ``word`` counts the runs of white space
     before the match, which must not itself begin or end with white space.
+    Matches are placed in blocks, first within the block and then within the text,
+    so that a text with very many of them takes time in proportion.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    state = f"struct<at:int,word:int,spans:array<{SPAN}>>"
 
     def step(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["hit"])
         word = so_far["word"] + F.regexp_count(pair["gap"], F.lit(SPACE))
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["hit"].alias("value"), word.alias("word")
-        )
-        grown = F.struct(stop.alias("at"), (word + F.regexp_count(pair["hit"], F.lit(SPACE))).alias("word"), F.concat(so_far["spans"], F.array(span)).alias("spans")).cast(state)
-        return F.when(pair["hit"].isNull(), so_far).otherwise(grown)  # the text after the last match
-
-    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("word"), F.array().cast(f"array<{SPAN}>").alias("spans")).cast(state), step)["spans"]
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), pair["hit"].alias("value"), word.alias("word"))
+        after = word + F.regexp_count(pair["hit"], F.lit(SPACE))
+        return F.struct(stop.alias("at"), after.alias("word"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+
+    def block(found: Column, first: Column) -> Column:
+        hits = F.slice(found["hits"], first, BLOCK)
+        pairs = F.zip_with(F.slice(found["gaps"], first, F.least(F.lit(BLOCK), F.size(found["hits"]) - first + 1)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("word"), no_spans().alias("spans")).cast(f"struct<at:int,word:int,spans:array<{SPAN}>>"), step)
+
+    def append(so_far: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + so_far["at"]).alias("start"), (s["stop"] + so_far["at"]).alias("stop"), s["value"].alias("value"), (s["word"] + so_far["word"]).alias("word")
+        ))
+        return F.struct((so_far["at"] + part["at"]).alias("at"), (so_far["word"] + part["word"]).alias("word"), F.concat(so_far["blocks"], F.array(moved)).alias("blocks"))
+
+    def place(found: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(found["hits"]), F.lit(1)), F.lit(BLOCK)), lambda i: i <= F.size(found["hits"]))
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("word"), F.array().alias("blocks")).cast(f"struct<at:int,word:int,blocks:array<array<{SPAN}>>>")
+        return F.flatten(F.aggregate(F.transform(firsts, lambda i: block(found, i)), start, append)["blocks"])
+
+    # As a lambda's argument, the text is searched once for all blocks.
+    found = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits")))
+    return F.flatten(F.transform(found, place))
 
 
 def no_spans() -> Column:

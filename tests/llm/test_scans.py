@@ -94,6 +94,14 @@ def test_rows_that_share_an_id_or_have_none_keep_their_own_spans(spark):
         assert sorted(r.spans for r in persons) == ["", "", "", "", "email:9:22"]
 
 
+def test_texts_with_very_many_matches(spark):
+    # Made-up credentials, addresses and numbers, tens of thousands in one text.
+    secrets = [" é\n".join(f"token={i:08d}" if i % 2 else f"{i:032x}" for i in range(30_000))]
+    check(secret_scan.secret_report(docs(spark, secrets)).collect(), secrets, base_secrets, ("assign", "access", "hex"))
+    persons = [" é\n".join((f"n{i}@a.example", f"10.0.{i % 256}.1", f"id-{i}")[i % 3] for i in range(30_000))]
+    check(personal_data.personal_data_report(docs(spark, persons)).collect(), persons, base_persons, personal_data.KINDS)
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("(secret|token)=[a-z]+") == [frozenset(["ecr", "cre", "et=", "ret", "sec"]), frozenset(["en=", "ken", "oke", "tok"])]
     assert secret_scan.trigram_query("ab[0-9]cd") is None and secret_scan.trigram_query("(abc)?x") is None
