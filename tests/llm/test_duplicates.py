@@ -76,8 +76,8 @@ def test_exact_copies(spark):
     groups = defaultdict(list)
     for i, t in enumerate(texts):
         groups[t or ""].append(i)
-    for capacity in (exact_dedup.CAPACITY, 2):
-        found = {r.doc_id: r for r in exact_dedup.find_copies(docs(spark, texts), capacity).collect()}
+    for capacity, crowded in ((exact_dedup.CAPACITY, exact_dedup.CROWDED_ROWS), (2, 1), (2, 10)):
+        found = {r.doc_id: r for r in exact_dedup.find_copies(docs(spark, texts), capacity, crowded).collect()}
         assert len(found) == len(texts)
         for text, ids in groups.items():
             for i in ids:
