@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlens.llm import decontamination, exact_dedup, quality, simhash, source_mix
-from govlens.llm.tables import row_key, table, written
+from govlens.llm.tables import last_table_kept, row_key, table, written
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -88,8 +88,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents, each one's result written before the next reads it."""
+    """All stages over the folder's documents, each one's result written before the next reads it.
+
+    A stage's own intermediate tables are removed when its result is written, the
+    results of the earlier stages when the last one is.
+    """
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.lower().replace(" ", "-"))
+    with last_table_kept(spark):
+        for name, stage in STAGES:
+            with last_table_kept(spark):
+                docs = written(stage(spark, docs, folder), name.lower().replace(" ", "-"))
     return docs

@@ -1,12 +1,14 @@
 """Near duplicates by SimHash fingerprints that differ in a few bits.
 
 Two fingerprints a few bits apart are found by anchor points.  The anchors are
-a covering code: two blocks of the fingerprint's bits each take the words of
-the perfect binary Golay code (23 bits, radius 3), so every fingerprint has one
-home anchor within the covering radius.  Each distinct fingerprint is also
-copied to every anchor within radius plus threshold, about 61 of them, so a
-fingerprint meets all its neighbours at their home anchors, and only
-fingerprints that meet are compared.  There are 2**24 anchors.
+a covering code over all 64 bits: two blocks of 23 bits take the words of the
+perfect binary Golay code (radius 3), one of 15 bits those of the perfect
+Hamming code (radius 1), and the last three bits stand for themselves.  Every
+fingerprint has one home anchor within the covering radius.  Each distinct
+fingerprint is also copied to every anchor within radius plus threshold, about
+200 of them, so a fingerprint meets all its neighbours at their home anchors,
+and only fingerprints that meet are compared.  There are 2**38 anchors, so
+unrelated fingerprints hardly ever meet, even among billions.
 
 Exact copies share a fingerprint and enter the search once.  A fingerprint has
 at most 2,080 others within two bits, so links cannot grow with the square of
@@ -16,7 +18,8 @@ a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,27 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 
-GOLAY_BITS = 23
-GOLAY_RADIUS = 3
-GOLAY_POLYNOMIAL = 0b110001110101
 _PART = 65_536
 
 
+class Code(NamedTuple):
+    """A perfect cyclic code: every value of ``bits`` bits lies within ``radius`` of exactly one word, a multiple of ``polynomial``."""
+
+    bits: int
+    radius: int
+    polynomial: int
+
+    @property
+    def check_bits(self) -> int:
+        return self.polynomial.bit_length() - 1
+
+
+GOLAY = Code(23, 3, 0b110001110101)
+HAMMING = Code(15, 1, 0b10011)
+EVERY_VALUE = Code(3, 0, 1)
+BLOCKS = (GOLAY, GOLAY, HAMMING, EVERY_VALUE)  # 64 bits, lowest first
+
+
 def text_fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit SimHash of one text; zero without words.
 
@@ -68,49 +86,51 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return texts.mapInArrow(score, "doc_id long, bits long")
 
 
-@lru_cache(maxsize=1)
-def _golay_errors() -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each error weight up to the radius plus ``MAX_BITS``: error patterns by syndrome, and where each syndrome's begin."""
-    every = np.arange(1 << GOLAY_BITS, dtype=np.int32)
+@cache
+def _errors(code: Code, extra: int) -> tuple[np.ndarray, np.ndarray]:
+    """Error patterns by syndrome, and where each syndrome's begin: those within the radius, or of weight radius plus ``extra``."""
+    every = np.arange(1 << code.bits, dtype=np.int32)
     weight = np.bitwise_count(every)
-    out = {}
-    for extra in range(MAX_BITS + 1):
-        errors = every[weight <= GOLAY_RADIUS] if not extra else every[weight == GOLAY_RADIUS + extra]
-        syndrome = golay_syndrome(errors)
-        order = np.argsort(syndrome, kind="stable")
-        out[extra] = errors[order].astype(np.int64), np.searchsorted(syndrome[order], np.arange(2049))
-    return out
+    errors = every[weight == code.radius + extra] if extra else every[weight <= code.radius]
+    found = syndrome(errors, code)
+    order = np.argsort(found, kind="stable")
+    return errors[order].astype(np.int64), np.searchsorted(found[order], np.arange((1 << code.check_bits) + 1))
 
 
-def golay_syndrome(values: np.ndarray) -> np.ndarray:
-    """The remainder of each 23-bit value by the code's polynomial; zero for a code word."""
+def syndrome(values: np.ndarray, code: Code) -> np.ndarray:
+    """The remainder of each value by the code's polynomial; zero for a code word."""
     left = values.astype(np.int64)
-    for bit in range(GOLAY_BITS - 1, 10, -1):
-        left = np.where(left >> bit & 1, left ^ GOLAY_POLYNOMIAL << (bit - 11), left)
+    for bit in range(code.bits - 1, code.check_bits - 1, -1):
+        left = np.where(left >> bit & 1, left ^ code.polynomial << (bit - code.check_bits), left)
     return left
 
 
-def _reach(block: np.ndarray, extra: int) -> tuple[np.ndarray, np.ndarray]:
+def _reach(block: np.ndarray, code: Code, extra: int) -> tuple[np.ndarray, np.ndarray]:
     """Code words whose distance exceeds the covering radius by ``extra`` (zero: within it), with the row each belongs to."""
-    errors, begins = _golay_errors()[extra]
-    syndrome = golay_syndrome(block)
-    count = begins[syndrome + 1] - begins[syndrome]
+    errors, begins = _errors(code, extra)
+    found = syndrome(block, code)
+    count = begins[found + 1] - begins[found]
     row = np.repeat(np.arange(len(block)), count)
     within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    return row, block[row] ^ errors[begins[syndrome[row]] + within]
+    return row, block[row] ^ errors[begins[found[row]] + within]
 
 
 def anchors(bits: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, anchor) for all anchors within the covering radius plus ``threshold`` of each fingerprint; zero gives the home anchor."""
-    mask = (1 << GOLAY_BITS) - 1
-    first, second = bits & mask, bits >> GOLAY_BITS & mask
-    rows, found = [], []
-    for extra in range(threshold + 1):
-        row, left = _reach(first, extra)
-        for other in range(threshold + 1 - extra):
-            again, right = _reach(second[row], other)
-            rows.append(row[again])
-            found.append(left[again] | right << GOLAY_BITS)
+    nothing = np.empty(0, np.int64)
+    # At index e: rows and anchors, as far as built, that lie e bits beyond the radius.
+    built = [(np.arange(len(bits)), np.zeros(len(bits), np.int64)), *[(nothing, nothing)] * threshold]
+    at = 0
+    for code in BLOCKS:
+        block = bits >> at & (1 << code.bits) - 1
+        longer = [[] for _ in built]
+        for used, (row, anchor) in enumerate(built):
+            for extra in range(threshold + 1 - used):
+                again, word = _reach(block[row], code, extra)
+                longer[used + extra].append((row[again], anchor[again] | word << at))
+        built = [tuple(np.concatenate(part) for part in zip(*parts)) for parts in longer]
+        at += code.bits
+    rows, found = zip(*built)
     return np.concatenate(rows), np.concatenate(found)
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from pyspark.sql import functions as F
 from govlens.sources.storage import fresh_dir
 
 
+# Folders that ``written`` made since the innermost open ``last_table_kept`` began.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``, which may lie in any store that Spark reads."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -41,5 +48,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
     costs nothing that was already written, and the planner knows the real size.
     """
     path = fresh_dir(df.sparkSession, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def last_table_kept(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, every table that ``written`` made inside it but the last one, which holds the result.
+
+    After an error all of them go.  It may be nested: the table that an inner one keeps belongs to the outer one.
+    """
+    outer, made = _made.get(), []
+    before = _made.set(made)
+    try:
+        yield
+        kept = made[-1:]
+        if outer is not None:
+            outer += kept
+    except BaseException:
+        kept = []
+        raise
+    finally:
+        _made.reset(before)
+        for folder in made:
+            if folder not in kept:
+                path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -142,6 +142,13 @@ def test_every_fingerprint_meets_its_neighbours_at_its_home_anchor():
         assert set(row[anchor == home[i]]) == set(range(len(near)))
 
 
+def test_unrelated_fingerprints_hardly_ever_meet():
+    bits = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 20_000)
+    _, home = simhash.anchors(bits, 0)
+    _, copied = simhash.anchors(bits, 2)
+    assert np.isin(copied, home).sum() - len(bits) < 15
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 40)] + [(200, 201), (201, 200), (300, 300)]
     random.Random(1).shuffle(links)

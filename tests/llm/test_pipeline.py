@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
 from govlens.llm import decontamination, exact_dedup, license_scan, personal_data, quality, secret_scan, simhash, source_mix, substring_dedup
+from govlens.llm.tables import last_table_kept, written
+from govlens.sources.storage import checkpoint_root
 from tests.llm.helpers import ODD_TEXTS, docs, invented
 
 
@@ -41,7 +46,29 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
         drawn[r.doc_id] += len(words)
         assert (clean + bad + cases)[r.doc_id].split()[r.start_word : r.start_word + len(words)] == words
     assert drawn == taken
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept[4]
+    state = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(state.iterdir())
+    mix = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in mix.collect()} == kept[4]
+    # Of the tables written on the way only the result is left; Spark looks after its own checkpoints.
+    assert [f.name[:14] for f in set(state.iterdir()) - before if not f.name.startswith("rdd-")] == ["mixing-sources"]
+
+
+def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+    none = docs(spark, [])
+    none.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_failed_work_leaves_no_tables(spark):
+    state = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(state.iterdir())
+    with pytest.raises(RuntimeError), last_table_kept(spark):
+        written(spark.range(3), "numbers")
+        raise RuntimeError
+    assert set(state.iterdir()) == before
 
 
 def test_rows_without_an_id_or_anything_else_do_no_harm(spark):
