@@ -195,14 +195,13 @@ def pii_path_exports(lineage: DataFrame, holders: DataFrame) -> DataFrame:
 def target_consumers(targets: DataFrame, lineage: DataFrame) -> DataFrame:
     """Each distinct target string fanned out to its direct consumers; one null row when none.
 
-    The log is semi-joined to the target keys first, so only events leaving a
-    target reach the edge aggregation.
+    Events are summed up to edges before they meet the targets, so a source with
+    a large share of all events brings only its distinct consumers to the join.
     """
     from govlens.operators.targets import distinct_targets
 
     t = distinct_targets(targets)
-    ev = table_events(lineage).join(t.select(F.col("target_key").alias("source_key")).distinct(), "source_key", "left_semi")
-    edges = ev.groupBy("source_key", "consumer_key").agg(F.min("consumer_table").alias("consumer_table"))
+    edges = edge_pairs(lineage)
     j = t.join(edges, t["target_key"] == edges["source_key"], "left")
     return j.select("target_table", "target_order", "consumer_key", "consumer_table")
 
