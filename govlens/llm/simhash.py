@@ -147,13 +147,17 @@ def _to_anchors(threshold: int):
 
 
 def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Every pair (bits, other) of different fingerprints at most ``max_bits`` apart; ``distinct`` holds each one once."""
+    """Every pair (bits, other) of different fingerprints at most ``max_bits`` apart; ``distinct`` holds each one once.
+
+    Spark sizes the copies by the table they are made from, some 200 times too
+    small, so the join is told to sort both sides instead of broadcasting them.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
     home = distinct.mapInArrow(_to_anchors(0), "anchor long, bits long")
     copied = distinct.mapInArrow(_to_anchors(max_bits), "anchor long, other long")
     near = (F.col("bits") < F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits)
-    return home.join(copied, (home.anchor == copied.anchor) & near).select("bits", "other")
+    return home.join(copied.hint("merge"), (home.anchor == copied.anchor) & near).select("bits", "other")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

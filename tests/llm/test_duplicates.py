@@ -9,10 +9,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from govlens.llm import exact_dedup, simhash
 from govlens.llm.components import connected_components
 from govlens.llm.substring_dedup import remove_repeats
+from govlens.llm.tables import written
 from tests.llm.helpers import ODD_TEXTS, docs, invented
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +151,12 @@ def test_unrelated_fingerprints_hardly_ever_meet():
     assert np.isin(copied, home).sum() - len(bits) < 15
 
 
+def test_copied_fingerprints_are_not_broadcast(spark):
+    distinct = written(spark.range(1000).select(F.xxhash64("id").alias("bits")), "fingerprints")
+    plan = simhash.near_fingerprints(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(1, 40)] + [(200, 201), (201, 200), (300, 300)]
     random.Random(1).shuffle(links)
