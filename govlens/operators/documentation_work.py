@@ -20,13 +20,15 @@ def comment_suggestions(health: DataFrame, columns: DataFrame, lineage: DataFram
     Feeding tables are direct sources in the lineage log.  The search starts
     from the undocumented columns, and both joins use a column's name beside
     its table, so a source with many consumers is spread over its columns.
+    Names and comments repeat, so their files are far smaller than the rows they
+    hold; the join with the comments is told to sort, as Spark would broadcast them.
     """
     open_columns = health.where(F.col("documentation_status").isin(CRITICAL, COLUMN_PENDING)).select(
         *TABLE, "column_name", table_key(*TABLE).alias("consumer_key"), F.lower("column_name").alias("name")
     ).distinct()
     texts = columns.where(has_text("comment")).select(table_key(*TABLE).alias("source_key"), F.lower("column_name").alias("name"), "comment").distinct()
     feeds = edge_set(lineage).where("source_key != consumer_key")
-    found = open_columns.select("consumer_key", "name").distinct().join(feeds, "consumer_key").join(texts, ["source_key", "name"])
+    found = open_columns.select("consumer_key", "name").distinct().join(feeds, "consumer_key").join(texts.hint("merge"), ["source_key", "name"])
     counted = found.groupBy("consumer_key", "name", "comment").agg(F.count("*").alias("tables"))
     best = counted.groupBy("consumer_key", "name").agg(
         F.min(F.struct((-F.col("tables")).alias("back"), "comment")).alias("best"), (F.count("*") - 1).alias("other_texts")
