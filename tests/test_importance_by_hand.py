@@ -10,7 +10,7 @@ import pytest
 
 from govlens.operators.importance import required_passages
 from govlens.operators.near_names import edits, near_terms
-from govlens.operators.similar_tables import similar_sets
+from govlens.operators.similar_tables import candidates, similar_sets
 from govlens.plans import jobs
 from tests.conftest import data_dir
 from tests.test_reports_by_hand import FOLDERS, key, read, table_events
@@ -110,6 +110,19 @@ def test_similar_sets_equal_comparing_all(spark):
     assert found == {p: pytest.approx(s) for p, s in exact.items() if s >= 0.8} and len(found) > 20
 
 
+def test_sets_with_one_rare_member_in_common_are_not_compared(spark):
+    apart = [(i, [0, *range(100 * i, 100 * i + 9)]) for i in range(1, 40)]
+    near = [(50, [0, *range(9000, 9009)]), (51, [0, *range(9000, 9008)])]
+    sets = spark.createDataFrame(apart + near, "set long, members array<long>")
+    assert [tuple(r) for r in candidates(sets).collect()] == [(50, 51)]
+
+
+def test_equal_sets_are_all_paired(spark):
+    given = spark.createDataFrame([(i, m) for i in range(6) for m in (1, 2, 3, 4)] + [(9, m) for m in (1, 2, 3, 4, 5)], "owner long, member long")
+    found = {(r.a, r.b): (r.similarity, r.shared) for r in similar_sets(given).collect()}
+    assert found == {(a, b): (0.8 if b == 9 else 1.0, 4) for b in (*range(6), 9) for a in range(6) if a < b}
+
+
 @pytest.mark.parametrize("sf", FOLDERS)
 def test_near_copies_of_tables(spark, sf):
     created, members = {}, defaultdict(set)
