@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from govlens.functions.keys import table_key
 from govlens.operators import policy as P
 from govlens.operators.discovery import live_keys
-from govlens.operators.graph import edge_set, reach
+from govlens.operators.graph import edge_set, numbered, reach
 from govlens.operators.lineage import distinct_edges
 from govlens.sources.storage import cut
 
@@ -69,15 +69,14 @@ def required_passages(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def export_choke_points(lineage: DataFrame, tables: DataFrame, holders: DataFrame, policy: DataFrame) -> DataFrame:
     """Per live export table: the tables that all identifier data must pass on its way there, and whether they hold identifiers themselves."""
-    edges = edge_set(lineage)
-    keys = edges.select(F.col("source_key").alias("table_key")).union(edges.select("consumer_key")).distinct()
-    exports = cut(P.export_fragment_match(keys, policy, "table_key", how="left_semi").select("table_key"))
-    origins = cut(holders.select("table_key").join(keys, "table_key", "left_semi").join(P.export_fragment_match(holders.select("table_key"), policy, "table_key", how="left_semi"), "table_key", "left_anti").distinct())
+    keys, edges = numbered(edge_set(lineage).select(F.col("source_key").alias("src"), F.col("consumer_key").alias("dst")))
+    exports = cut(P.export_fragment_match(keys, policy, "table_key", how="left_semi").select("table_key", "node"))
+    origins = cut(keys.join(holders.select("table_key"), "table_key", "left_semi").join(exports.select("node"), "node", "left_anti").select("node"))
     passages = required_passages(origins, edges).where("node <> via")
-    wanted = exports.join(live_keys(tables), "table_key", "left_semi")
-    return passages.join(wanted.withColumnRenamed("table_key", "node"), "node", "left_semi").join(
-        origins.select(F.col("table_key").alias("via"), F.lit(True).alias("__origin")), "via", "left"
-    ).select(F.col("node").alias("export_key"), F.col("via").alias("choke_key"), F.col("__origin").isNotNull().alias("is_origin"))
+    wanted = exports.join(live_keys(tables), "table_key", "left_semi").select("node", F.col("table_key").alias("export_key"))
+    return passages.join(wanted, "node").join(keys.select(F.col("node").alias("via"), F.col("table_key").alias("choke_key")), "via").join(
+        origins.select(F.col("node").alias("via"), F.lit(True).alias("__origin")), "via", "left"
+    ).select("export_key", "choke_key", F.col("__origin").isNotNull().alias("is_origin"))
 
 
 def leading_zero_loss_origins(parity: DataFrame, tables: DataFrame) -> DataFrame:
