@@ -210,13 +210,19 @@ def pii_flow_owners(lineage: DataFrame, holders: DataFrame) -> DataFrame:
     """Per job or notebook and user: identifier-holding tables read, places written to, events and the last one.
 
     ``holders`` has the table_key of each identifier-holding table.  Nulls form
-    their own group; redelivered events count once.
+    their own group; redelivered events count once.  Tables, places and events are
+    reduced to distinct values before a group's values meet, so a job with a large
+    share of the log brings each place to its list once.
     """
+    who = ["entity_type", "entity_id", "created_by"]
     reads = lineage.where(F.col("source_table_name").isNotNull()).select(
-        "entity_type", "entity_id", "created_by", "record_id", "event_time", source_key().alias("source_key"),
+        *who, "record_id", "event_time", source_key().alias("source_key"),
         F.coalesce("target_path", F.when(F.col("target_table_name").isNotNull(), target_key())).alias("destination"),
-    )
-    return reads.join(holders.select(F.col("table_key").alias("source_key")), "source_key", "left_semi").groupBy("entity_type", "entity_id", "created_by").agg(
-        F.count_distinct("source_key").alias("holder_tables"), F.array_sort(F.collect_set("destination")).alias("destinations"),
-        F.count_distinct("record_id").alias("events"), F.max("event_time").alias("last_seen"),
+    ).join(holders.select(F.col("table_key").alias("source_key")), "source_key", "left_semi")
+    values = F.create_map(F.lit("table"), "source_key", F.lit("place"), "destination", F.lit("event"), F.col("record_id").cast("string"))
+    distinct = reads.select(*who, "event_time", F.explode(values).alias("kind", "value")).groupBy(*who, "kind", "value").agg(F.max("event_time").alias("last_seen"))
+    of = {kind: F.when(F.col("kind") == kind, F.col("value")) for kind in ("table", "place", "event")}
+    return distinct.groupBy(*who).agg(
+        F.count(of["table"]).alias("holder_tables"), F.array_sort(F.collect_list(of["place"])).alias("destinations"),
+        F.count(of["event"]).alias("events"), F.max("last_seen").alias("last_seen"),
     )
