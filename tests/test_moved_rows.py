@@ -35,3 +35,17 @@ def test_a_first_delivery_is_compared_with_nothing(spark, tmp_path, monkeypatch)
     assert incremental.read_ingested(spark, str(tmp_path / "log")).count() == 40
     assert not table.merge(events) and compared
     assert sorted((r.source_key, r.events) for r in table.read().collect()) == [("c.s.a", 20), ("c.s.b", 20)]
+
+
+@pytest.mark.parametrize("report", ["edges", "alerts"])
+def test_edge_streams_carry_only_what_the_edge_table_needs(spark, tmp_path, monkeypatch, report):
+    log(spark, [("a", "b"), ("b", "c")]).write.parquet(str(tmp_path / "log"))
+    seen, merge = [], incremental.EdgeTable.merge
+    monkeypatch.setattr(incremental.EdgeTable, "merge", lambda table, batch: seen.append(set(batch.columns)) or merge(table, batch))
+    if report == "edges":
+        found = lineage_stream.stream_lineage_edges(spark, str(tmp_path / "log"), str(tmp_path / "state"))
+    else:
+        tables = spark.createDataFrame([("c", "s", "a")], "table_catalog string, table_schema string, table_name string")
+        found = lineage_stream.stream_stale_lineage_alerts(spark, str(tmp_path / "log"), tables, str(tmp_path / "state"))
+    assert found.count() == 2
+    assert seen and all(not columns & {"entity_id", "source_path", "target_path", "created_by"} for columns in seen)
