@@ -49,3 +49,13 @@ def test_edge_streams_carry_only_what_the_edge_table_needs(spark, tmp_path, monk
         found = lineage_stream.stream_stale_lineage_alerts(spark, str(tmp_path / "log"), tables, str(tmp_path / "state"))
     assert found.count() == 2
     assert seen and all(not columns & {"entity_id", "source_path", "target_path", "created_by"} for columns in seen)
+
+
+def test_events_into_settled_tables_are_not_followed(spark, monkeypatch):
+    followed, arrivals = [], arrival._arrivals
+    monkeypatch.setattr(arrival, "_arrivals", lambda events: followed.append(events.count()) or arrivals(events))
+    targets = spark.createDataFrame([("c.s.a",)], "target_table string")
+    tables = spark.createDataFrame([("c", "s", "b")], "table_catalog string, table_schema string, table_name string")
+    found = arrival.impact_timeline(targets, log(spark, [("b", "c"), ("a", "b")] * 100), tables)
+    assert sorted((r.table_key, r.record_id, r.via_key, r.is_live) for r in found.collect()) == [("c.s.b", 1, "c.s.a", True), ("c.s.c", 2, "c.s.b", False)]
+    assert sum(followed) < 30
