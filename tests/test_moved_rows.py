@@ -59,3 +59,10 @@ def test_events_into_settled_tables_are_not_followed(spark, monkeypatch):
     found = arrival.impact_timeline(targets, log(spark, [("b", "c"), ("a", "b")] * 100), tables)
     assert sorted((r.table_key, r.record_id, r.via_key, r.is_live) for r in found.collect()) == [("c.s.b", 1, "c.s.a", True), ("c.s.c", 2, "c.s.b", False)]
     assert sum(followed) < 30
+
+
+def test_places_are_listed_once_before_they_meet(spark):
+    holders = spark.createDataFrame([("c.s.a",)], "table_key string")
+    found = lineage.pii_flow_owners(log(spark, [("a", "c"), ("a", "b"), ("a", "b"), ("b", "d")]), holders)
+    assert [(r.holder_tables, r.destinations, r.events) for r in found.collect()] == [(1, ["c.s.b", "c.s.c"], 3)]
+    assert "collect_set" not in found._jdf.queryExecution().executedPlan().toString()
