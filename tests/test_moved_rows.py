@@ -66,3 +66,10 @@ def test_places_are_listed_once_before_they_meet(spark):
     found = lineage.pii_flow_owners(log(spark, [("a", "c"), ("a", "b"), ("a", "b"), ("b", "d")]), holders)
     assert [(r.holder_tables, r.destinations, r.events) for r in found.collect()] == [(1, ["c.s.b", "c.s.c"], 3)]
     assert "collect_set" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_follow_the_order_of_the_keys(spark):
+    names, edges = graph.numbered(spark.createDataFrame([("b", "a"), ("c", "b"), ("a", "c")], "src string, dst string"))
+    of = {r.node: r.table_key for r in names.collect()}
+    assert [of[n] for n in sorted(of)] == ["a", "b", "c"]
+    assert {(of[r.src], of[r.dst]) for r in edges.collect()} == {("b", "a"), ("c", "b"), ("a", "c")}
